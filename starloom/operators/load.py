@@ -74,7 +74,8 @@ def load_dimension(
 
 
 # -- facts --------------------------------------------------------------------
-def _column_expr(col: FactColumn) -> Column:
+def fact_column_expr(col: FactColumn) -> Column:
+    """Expression of a copied, cut or calendar/clock-resolved fact column."""
     src = F.col(col.source)
     if col.kind == COPY:
         return src
@@ -108,19 +109,25 @@ def fact_rows(
     dimension_rows: Mapping[str, int] | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     on_duplicate: str = "min_id",
+    extra: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """The rows a full load of ``spec`` defines, without the row id."""
+    """The rows a full load of ``spec`` defines, without the row id.
+
+    ``extra`` names further expressions over the fact's source grain that are
+    carried through the lookups and returned after the fact columns.
+    """
     grain = fact_source_rows(source, spec)
-    computed = {c.name: _column_expr(c) for c in spec.columns if c.kind != LOOKUP}
+    extra = dict(extra or {})
+    computed = {c.name: fact_column_expr(c) for c in spec.columns if c.kind != LOOKUP}
     lookup_values = {f"_src_{c.name}": F.col(c.source) for c in spec.lookups}
-    staged = grain.select(*[e.alias(n) for n, e in {**computed, **lookup_values}.items()])
+    staged = grain.select(*[e.alias(n) for n, e in {**computed, **lookup_values, **extra}.items()])
     lookups = [Lookup(c.name, c.dimension, f"_src_{c.name}", c.dim_column, c.unique) for c in spec.lookups]
     ids = {name: dimension_specs[name].id_column for name in {lk.dimension for lk in lookups}}
     resolved = lookup_star(
         staged, lookups, dict(dimensions), ids,
         dimension_rows=dict(dimension_rows or {}), broadcast_rows=broadcast_rows, on_duplicate=on_duplicate,
     )
-    return resolved.select(*[c.name for c in spec.columns])
+    return resolved.select(*[c.name for c in spec.columns], *extra)
 
 
 def append_fact_rows(spark: SparkSession, rows: DataFrame, spec: FactSpec, warehouse: Warehouse) -> int:

@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import hospital
-from starloom.plans.loads import load_dimensions, load_facts
+from starloom.plans.loads import (
+    load_calendar_dimensions,
+    load_dimension_group,
+    load_dimensions,
+    load_facts,
+    load_warehouse,
+    report,
+)
 from starloom.session import new_job_folder
 from starloom.sources.documents import SourceCatalog
 from starloom.sources.warehouse import Warehouse
@@ -199,3 +206,46 @@ def lab_test_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 def treatment_stay_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Department stays (exploded from treatment records) as fact rows."""
     return fact_job(spark, source_dir, hospital.TREATMENT_STAY)
+
+
+# -- warehouse runs -------------------------------------------------------------------
+def dimension_group_1(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load dimension group 1 (departments, rooms, doctors, facilities, services, genders, payment methods)."""
+    return load_dimension_group(spark, SourceCatalog(source_dir), fresh_warehouse(spark, "group_1"), 1)
+
+
+def dimension_group_2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load dimension group 2 (occupations, admission categories and the three diagnoses)."""
+    return load_dimension_group(spark, SourceCatalog(source_dir), fresh_warehouse(spark, "group_2"), 2)
+
+
+def dimension_group_4(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load dimension group 4 (patients, record, receipt, service and procedure types, ingredients, ethnicities)."""
+    return load_dimension_group(spark, SourceCatalog(source_dir), fresh_warehouse(spark, "group_4"), 4)
+
+
+def dimension_group_5(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load dimension group 5 (payers, units, service groups, statuses, dispositions, discharge modes, communes, districts)."""
+    return load_dimension_group(spark, SourceCatalog(source_dir), fresh_warehouse(spark, "group_5"), 5)
+
+
+def fact_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store calendar, clock and all dimensions, then load the four facts; rows appended per fact."""
+    sources = SourceCatalog(source_dir)
+    wh = fresh_warehouse(spark, "load_fact_tables")
+    load_calendar_dimensions(spark, wh)
+    load_dimensions(spark, sources, wh, list(hospital.DIMENSIONS))
+    return report(spark, load_facts(spark, sources, wh))
+
+
+def warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole warehouse load into an empty warehouse; rows appended per table."""
+    return load_warehouse(spark, SourceCatalog(source_dir), fresh_warehouse(spark, "load_warehouse"))
+
+
+def warehouse_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole load run twice over unchanged sources; what the second run appended (nothing)."""
+    sources = SourceCatalog(source_dir)
+    wh = fresh_warehouse(spark, "rerun_warehouse_load")
+    load_warehouse(spark, sources, wh)
+    return load_warehouse(spark, sources, wh)
