@@ -1,14 +1,22 @@
 """Dense 64-bit surrogate ids without a single-task window.
 
-A global ``row_number`` puts every row in one task. Instead the rows are
-materialised once (a reliable checkpoint in ``spark.checkpoint.dir``), counted per
-partition, and each row gets ``start + offset(partition) + position in partition``.
-Partition counts are one row per partition, a proven small size, so they are
-broadcast. When an order is requested the rows are first range-partitioned and
-sorted, so partition order is key order and the ids follow the keys densely.
-Because both passes read the same checkpoint, the sampled range bounds and the
-row positions cannot differ between them, and a lost executor re-reads the
-checkpoint instead of recomputing upstream joins.
+A global ``row_number`` puts every row in one task. Both ways here give each row
+``start + offset(partition) + position in partition`` instead, where the offsets
+come from per-partition counts (one row per partition, a proven small size, so
+they are broadcast):
+
+* :func:`number_scanned_rows` numbers the rows of a narrow plan over files
+  (scan, projection, explode). File splits and the row order within a split are
+  fixed, so a cheap pass counts rows per split and the numbering, fused into the
+  job that writes the rows, sees exactly those partitions. A retried task
+  re-reads its split and gets the same ids; nothing is materialised.
+* :func:`number_rows` numbers any plan, including one after a shuffle. The rows
+  are materialised once (a reliable checkpoint in ``spark.checkpoint.dir``) and
+  both the count and the numbering read that checkpoint, so sampled range bounds
+  and row positions cannot differ between them, and a lost executor re-reads the
+  checkpoint instead of recomputing upstream joins. When an order is requested
+  the rows are range-partitioned and sorted first, so partition order is key
+  order and the ids follow the keys densely.
 """
 
 from __future__ import annotations
@@ -16,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,31 +54,47 @@ def number_rows(
     point), so the result does not depend on input partitioning. Without it the
     ids are dense and distinct but their assignment to rows is arbitrary.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    staged = df
+    checkpoint_dir(df.sparkSession)
     if order_by:
-        staged = staged.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    staged = staged.checkpoint(eager=True)
+        # The range sort samples its input before sorting it; keeping the input
+        # avoids computing the upstream plan twice.
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            staged = kept.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).checkpoint(eager=True)
+        finally:
+            kept.unpersist()
+    else:
+        staged = df.checkpoint(eager=True)
 
     counts = staged.groupBy(F.spark_partition_id().alias(_PID)).count().collect()
-    counts.sort(key=lambda r: r[_PID])
+    return _with_offsets(staged, counts, start, id_col, df.columns)
+
+
+def _with_offsets(df: DataFrame, counts: list, start: int, id_col: str, keep: list[str]) -> Numbered:
+    counts = sorted(counts, key=lambda r: r[_PID])
     total = 0
     offsets = []
     for row in counts:
         offsets.append((int(row[_PID]), start + total))
         total += int(row["count"])
-
-    positioned = staged.select(
-        "*",
-        F.spark_partition_id().alias(_PID),
-        F.monotonically_increasing_id().alias(_POS),
+    spark = df.sparkSession
+    positioned = df.select(
+        "*", F.spark_partition_id().alias(_PID), F.monotonically_increasing_id().alias(_POS)
     )
     offset_df = spark.createDataFrame(offsets, f"{_PID} int, _starloom_offset bigint")
     local = F.col(_POS) - F.shiftleft(F.col(_PID).cast("bigint"), 33)
     rows = positioned.join(F.broadcast(offset_df), _PID).select(
-        *[F.col(f"`{c}`") for c in df.columns],
-        (F.col("_starloom_offset") + local).alias(id_col),
+        *[F.col(f"`{c}`") for c in keep], (F.col("_starloom_offset") + local).alias(id_col)
     )
     return Numbered(rows, total)
 
+
+def number_scanned_rows(df: DataFrame, id_col: str, start: int = 0) -> Numbered:
+    """Dense ids for the rows of a narrow plan over files, assigned where they are read.
+
+    ``df`` must contain no shuffle, sort or nondeterministic expression: a file
+    scan with projections, filters and explodes. Its partitions are then the
+    file splits, identical in every job of the session over unchanged files.
+    """
+    counts = df.select(F.spark_partition_id().alias(_PID)).groupBy(_PID).count().collect()
+    return _with_offsets(df, counts, start, id_col, df.columns)

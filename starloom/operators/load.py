@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.stamps import date_id, minute_time, stamp_date, stamp_time, time_id
-from starloom.operators.keys import number_rows
+from starloom.operators.keys import number_rows, number_scanned_rows
 from starloom.operators.lookup import DEFAULT_BROADCAST_ROWS, Lookup, lookup_star
 from starloom.operators.shape import anti_join_keys, dedup_by_key, explode_chain
 from starloom.sources.warehouse import Warehouse, align_schema
@@ -100,8 +100,8 @@ def fact_source_rows(source: DataFrame, spec: FactSpec) -> DataFrame:
     return explode_chain(source, [(array_path, alias)])
 
 
-def fact_rows(
-    source: DataFrame,
+def resolve_fact(
+    grain: DataFrame,
     spec: FactSpec,
     dimensions: Mapping[str, DataFrame],
     dimension_specs: Mapping[str, DimensionSpec],
@@ -111,12 +111,11 @@ def fact_rows(
     on_duplicate: str = "min_id",
     extra: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """The rows a full load of ``spec`` defines, without the row id.
+    """Fact columns computed over the source grain (rows, or exploded elements).
 
-    ``extra`` names further expressions over the fact's source grain that are
-    carried through the lookups and returned after the fact columns.
+    ``extra`` names further expressions over the grain that are carried through
+    the lookups and returned after the fact columns.
     """
-    grain = fact_source_rows(source, spec)
     extra = dict(extra or {})
     computed = {c.name: fact_column_expr(c) for c in spec.columns if c.kind != LOOKUP}
     lookup_values = {f"_src_{c.name}": F.col(c.source) for c in spec.lookups}
@@ -125,11 +124,16 @@ def fact_rows(
     ids = {name: dimension_specs[name].id_column for name in {lk.dimension for lk in lookups}}
     resolved = lookup_star(
         staged, lookups, dict(dimensions), ids,
-        dimension_rows=dict(dimension_rows or {}), broadcast_rows=broadcast_rows, on_duplicate=on_duplicate,
+        dimension_rows=dimension_rows, broadcast_rows=broadcast_rows, on_duplicate=on_duplicate,
     )
     return resolved.select(*[c.name for c in spec.columns], *extra)
 
 
+def fact_rows(source: DataFrame, spec: FactSpec, dimensions, dimension_specs, **kwargs) -> DataFrame:
+    """The rows a full load of ``spec`` defines, without the row id."""
+    return resolve_fact(fact_source_rows(source, spec), spec, dimensions, dimension_specs, **kwargs)
+
+
 def append_fact_rows(spark: SparkSession, rows: DataFrame, spec: FactSpec, warehouse: Warehouse) -> int:
     """Append the rows the stored fact lacks, counting repeats; return rows appended.
 
@@ -147,13 +151,9 @@ def append_fact_rows(spark: SparkSession, rows: DataFrame, spec: FactSpec, wareh
     return numbered.count
 
 
-def dimension_row_counts(spark: SparkSession, warehouse: Warehouse, names: list[str]) -> dict[str, int]:
-    """Row count of each stored dimension in one job (missing tables are skipped)."""
-    parts = []
-    for name in names:
-        df = warehouse.read(spark, name)
-        if df is not None:
-            parts.append(df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n"))
+def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Row count of each frame, all in one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n") for name, df in frames.items()]
     if not parts:
         return {}
     union = parts[0]
@@ -162,6 +162,17 @@ def dimension_row_counts(spark: SparkSession, warehouse: Warehouse, names: list[
     return {r["t"]: int(r["n"]) for r in union.collect()}
 
 
+def stored_dimensions(spark: SparkSession, warehouse: Warehouse, names: list[str]) -> dict[str, DataFrame]:
+    """The named dimensions opened fresh; every one must be stored."""
+    dims = {}
+    for n in names:
+        d = warehouse.read(spark, n)
+        if d is None:
+            raise ValueError(f"dimension {n} must be stored first")
+        dims[n] = d
+    return dims
+
+
 def load_fact(
     spark: SparkSession,
     source: DataFrame,
@@ -169,20 +180,25 @@ def load_fact(
     warehouse: Warehouse,
     dimension_specs: Mapping[str, DimensionSpec],
     *,
+    dimension_rows: Mapping[str, int] | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     on_duplicate: str = "min_id",
 ) -> int:
-    """Resolve ``spec`` against the stored dimensions (opened fresh) and append."""
-    names = sorted({c.dimension for c in spec.lookups})
-    dims = {}
-    for n in names:
-        d = warehouse.read(spark, n)
-        if d is None:
-            raise ValueError(f"dimension {n} must be stored before loading {spec.name}")
-        dims[n] = d
-    counts = dimension_row_counts(spark, warehouse, names)
-    rows = fact_rows(
-        source, spec, dims, dimension_specs,
-        dimension_rows=counts, broadcast_rows=broadcast_rows, on_duplicate=on_duplicate,
-    )
+    """Resolve ``spec`` against the stored dimensions (opened fresh) and append.
+
+    Into an empty fact the rows are numbered where the source is read, so the
+    load is one pass with no materialisation. Into a stored fact only the
+    multiset difference is appended, numbered after it is computed.
+    """
+    dims = stored_dimensions(spark, warehouse, sorted({c.dimension for c in spec.lookups}))
+    opts = dict(dimension_rows=dimension_rows, broadcast_rows=broadcast_rows, on_duplicate=on_duplicate)
+    grain = fact_source_rows(source, spec)
+    one_row_per_grain = on_duplicate == "min_id" or all(c.unique for c in spec.lookups)
+    if warehouse.read(spark, spec.name) is None and one_row_per_grain:
+        numbered = number_scanned_rows(grain, spec.id_column)
+        rows = resolve_fact(numbered.rows, spec, dims, dimension_specs,
+                            extra={spec.id_column: F.col(spec.id_column)}, **opts)
+        warehouse.append(rows.select(*spec.output_columns), spec.name)
+        return numbered.count
+    rows = resolve_fact(grain, spec, dims, dimension_specs, **opts)
     return append_fact_rows(spark, rows, spec, warehouse)

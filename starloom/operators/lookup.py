@@ -8,10 +8,13 @@ members. ``on_duplicate="min_id"`` (the default) keeps the fact grain by
 reducing the dimension to one row per value with its smallest id first;
 ``"fanout"`` keeps one output row per matching member.
 
-Join strategy: a dimension whose row count is at most ``broadcast_rows`` is
-broadcast, so a chain of lookups runs in one pipelined stage without shuffling
-the fact. Larger dimensions are joined without a hint; Spark then shuffles both
-sides on the key and adaptive execution splits skewed fact partitions.
+Join strategy: with known dimension row counts, a dimension of at most
+``broadcast_rows`` rows is broadcast by hint and larger ones are left to a
+shuffled join. Without counts the planner decides from the stored size (file
+bytes against ``spark.sql.autoBroadcastJoinThreshold``), a check that costs no
+extra job; adaptive execution re-plans from runtime sizes and splits skewed
+fact partitions of shuffled joins. Either way a chain of broadcast lookups runs
+in one pipelined stage without shuffling the fact.
 """
 
 from __future__ import annotations

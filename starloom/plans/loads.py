@@ -8,7 +8,7 @@ dimensions opened fresh from the warehouse.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -65,30 +65,39 @@ def load_dimensions(
     warehouse: Warehouse,
     names: Sequence[str],
     *,
-    parallelism: int = 4,
+    parallelism: int = 8,
+    extra_tasks: Sequence[Callable[[], list[tuple[str, int]]]] = (),
 ) -> list[tuple[str, int]]:
     """Load the named extracted dimensions; each source is scanned once.
 
-    Returns ``(name, rows appended)`` in the order given.
+    Every source feeding two or more dimensions is pruned to the columns they
+    read and kept while they load. The dimension loads (and any ``extra_tasks``)
+    run as concurrent Spark jobs. Returns ``(name, rows appended)`` in the order
+    given, followed by the results of ``extra_tasks``.
     """
     specs = [hospital.DIMENSIONS[n] for n in names]
     by_source: dict[str, list[DimensionSpec]] = {}
     for spec in specs:
         by_source.setdefault(spec.source, []).append(spec)
-    results: dict[str, int] = {}
+    shared: dict[str, DataFrame] = {}
+    kept: list[DataFrame] = []
     for source_name, group in by_source.items():
-        shared = _pruned_source(sources.read(spark, source_name), group)
+        df = _pruned_source(sources.read(spark, source_name), group)
         if len(group) > 1:
-            shared = shared.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                futures = {s.name: pool.submit(load_dimension, spark, shared, s, warehouse) for s in group}
-                for name, fut in futures.items():
-                    results[name] = fut.result()
-        finally:
-            if len(group) > 1:
-                shared.unpersist()
-    return [(n, results[n]) for n in names]
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            kept.append(df)
+        shared[source_name] = df
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            futures = {s.name: pool.submit(load_dimension, spark, shared[s.source], s, warehouse) for s in specs}
+            extras = [pool.submit(task) for task in extra_tasks]
+            out = [(n, futures[n].result()) for n in names]
+            for fut in extras:
+                out.extend(fut.result())
+    finally:
+        for df in kept:
+            df.unpersist()
+    return out
 
 
 def load_dimension_group(spark: SparkSession, sources: SourceCatalog, warehouse: Warehouse, group: int) -> DataFrame:
@@ -109,7 +118,7 @@ def load_facts(
     *,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     on_duplicate: str = "min_id",
-    parallelism: int = 2,
+    parallelism: int = 4,
 ) -> list[tuple[str, int]]:
     """Load facts against the stored dimensions; report rows appended per fact.
 
@@ -144,7 +153,9 @@ def load_warehouse(
     No fact is read or written before every dimension is stored. Returns rows
     appended per table (33 rows); a rerun over unchanged sources appends nothing.
     """
-    done = dict(load_calendar_dimensions(spark, warehouse))
-    done.update(load_dimensions(spark, sources, warehouse, list(hospital.DIMENSIONS)))
+    done = dict(load_dimensions(
+        spark, sources, warehouse, list(hospital.DIMENSIONS),
+        extra_tasks=[lambda: load_calendar_dimensions(spark, warehouse)],
+    ))
     done.update(load_facts(spark, sources, warehouse, broadcast_rows=broadcast_rows))
     return report(spark, [(t, done[t]) for t in ALL_TABLES])

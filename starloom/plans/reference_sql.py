@@ -68,12 +68,29 @@ def dimension_sql(spec: DimensionSpec) -> str:
             f"FROM ({members})")
 
 
-def fact_sql(spec: FactSpec) -> str:
-    """Fact rows without the row id; ambiguous lookups take the smallest id."""
+def fact_id_source_sql(c, v: str) -> str:
+    """The text an id column is resolved from (lookup value or derived stamp text)."""
+    if c.kind == LOOKUP:
+        return v
+    if c.kind == DATE_ID:
+        return f"substring({v}, 1, 8)"
+    if c.kind == TIME_ID:
+        return f"substring({v}, 9, 6)"
+    return sql_minute_time(v)
+
+
+def fact_sql(spec: FactSpec, with_values: bool = False) -> str:
+    """Fact rows without the row id; ambiguous lookups take the smallest id.
+
+    With ``with_values`` each id column ``x`` also gets ``_value_x``, the text it
+    was resolved from.
+    """
     src = _source_sql(spec.source, spec.explode)
     joins, exprs = [], []
     for i, c in enumerate(spec.columns):
-        v = f"f.{c.source}" if "." not in c.source else f"f.{c.source}"
+        v = f"f.{c.source}"
+        if with_values and c.kind in (LOOKUP, DATE_ID, TIME_ID, MINUTE_TIME_ID):
+            exprs.append(f"{fact_id_source_sql(c, v)} AS _value_{c.name}")
         if c.kind == COPY:
             exprs.append(f"{v} AS {c.name}")
         elif c.kind == DATE_TEXT:

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.stamps import date_id, minute_time, stamp_date, stamp_time
-from starloom.operators.load import dimension_row_counts, fact_rows, fact_source_rows
+from starloom.operators.load import fact_rows, fact_source_rows, stored_dimensions
 from starloom.operators.shape import explode_chain
 from starloom.plans import hospital
 from starloom.plans.jobs import fresh_warehouse, stored
+from starloom.plans.reference_sql import dimension_sql, fact_sql, sql_date_id
 from starloom.plans.loads import load_dimensions, load_warehouse
 from starloom.sources.documents import SourceCatalog
 from starloom.sources.warehouse import Warehouse
@@ -106,16 +107,13 @@ def lookup_misses(spark: SparkSession, sources: SourceCatalog, warehouse: Wareho
     One pass per fact: the fact rows are built against the stored dimensions with
     each id's source value carried alongside, then counted in one aggregation.
     """
-    names = list(hospital.DIMENSIONS)
-    dims = {n: stored(spark, warehouse, n) for n in names}
-    counts = dimension_row_counts(spark, warehouse, names)
+    dims = stored_dimensions(spark, warehouse, list(hospital.DIMENSIONS))
     frames = []
     for fact in hospital.FACT_LOAD_ORDER:
         spec = hospital.FACTS[fact]
         cols = _id_columns(spec)
         extra = {f"_value_{c.name}": _id_source_value(c) for c in cols}
-        rows = fact_rows(sources.read(spark, spec.source), spec, dims, hospital.DIMENSIONS,
-                         dimension_rows=counts, extra=extra)
+        rows = fact_rows(sources.read(spark, spec.source), spec, dims, hospital.DIMENSIONS, extra=extra)
         aggs = []
         for c in cols:
             value = F.col(f"_value_{c.name}")
@@ -130,10 +128,13 @@ def lookup_misses(spark: SparkSession, sources: SourceCatalog, warehouse: Wareho
 
 
 def lookup_miss_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the warehouse, then count null and unmatched lookup values per fact column."""
+    """Store the dimensions a full load stores, then count null and unmatched lookup values.
+
+    Only the dimensions are read by the count, so only they are loaded.
+    """
     sources = SourceCatalog(source_dir)
     wh = fresh_warehouse(spark, "lookup_miss_report")
-    load_warehouse(spark, sources, wh)
+    load_dimensions(spark, sources, wh, list(hospital.DIMENSIONS))
     return lookup_misses(spark, sources, wh)
 
 
@@ -293,3 +294,133 @@ def late_sync(spark: SparkSession, source_dir: str) -> DataFrame:
         ).select(F.lit(table).alias("table_name"), F.col("rows_compared").cast("bigint"),
                  F.col("late_rows").cast("bigint"), F.col("max_lag_days").cast("bigint")))
     return _union(frames)
+
+
+# -- reference statements (DuckDB) ------------------------------------------------------
+def _dimension_ids_sql(name: str) -> str:
+    if name == hospital.CALENDAR:
+        return "SELECT CAST(range AS BIGINT) AS id FROM range(50039)"
+    if name == hospital.CLOCK:
+        return "SELECT CAST(range AS BIGINT) AS id FROM range(86400)"
+    spec = hospital.DIMENSIONS[name]
+    return f"SELECT {spec.id_column} AS id FROM ({dimension_sql(spec)})"
+
+
+def _referential_sql() -> str:
+    parts = []
+    for fact in hospital.FACT_LOAD_ORDER:
+        spec = hospital.FACTS[fact]
+        rows = fact_sql(spec)
+        for c in _id_columns(spec):
+            dim = _referenced_dimension(c)
+            parts.append(
+                f"SELECT '{fact}' AS fact_name, '{c.name}' AS id_column, '{dim}' AS dimension_name, "
+                f"CAST(count(*) FILTER (WHERE {c.name} IS NOT NULL AND {c.name} NOT IN ({_dimension_ids_sql(dim)})) AS BIGINT)"
+                f" AS dangling FROM ({rows})"
+            )
+    return " UNION ALL ".join(parts)
+
+
+def _lookup_miss_sql() -> str:
+    parts = []
+    for fact in hospital.FACT_LOAD_ORDER:
+        spec = hospital.FACTS[fact]
+        rows = fact_sql(spec, with_values=True)
+        for c in _id_columns(spec):
+            parts.append(
+                f"SELECT '{fact}' AS fact_name, '{c.name}' AS id_column, "
+                f"CAST(count(*) FILTER (WHERE _value_{c.name} IS NULL) AS BIGINT) AS source_nulls, "
+                f"CAST(count(*) FILTER (WHERE _value_{c.name} IS NOT NULL AND {c.name} IS NULL) AS BIGINT) AS misses "
+                f"FROM ({rows})"
+            )
+    return " UNION ALL ".join(parts)
+
+
+def _fanout_sql() -> str:
+    parts = []
+    for fact in hospital.FACT_LOAD_ORDER:
+        spec = hospital.FACTS[fact]
+        src = spec.source if spec.explode is None else f"(SELECT *, unnest({spec.explode[0]}) AS {spec.explode[1]} FROM {spec.source})"
+        for c in spec.lookups:
+            if c.unique:
+                continue
+            dim = hospital.DIMENSIONS[c.dimension]
+            parts.append(
+                f"SELECT '{fact}' AS fact_name, '{c.name}' AS id_column, CAST(count(*) AS BIGINT) AS ambiguous_values, "
+                f"CAST(coalesce(sum((m.matches - 1) * v.n), 0) AS BIGINT) AS extra_rows "
+                f"FROM (SELECT {c.source} AS v, count(*) AS n FROM {src} WHERE {c.source} IS NOT NULL GROUP BY 1) v "
+                f"JOIN (SELECT {c.dim_column} AS v, count(*) AS matches FROM ({dimension_sql(dim)}) "
+                f"WHERE {c.dim_column} IS NOT NULL GROUP BY 1 HAVING count(*) >= 2) m USING (v)"
+            )
+    return " UNION ALL ".join(parts)
+
+
+def _stamp_quality_sql() -> str:
+    parts = []
+    for table, column in STAMP_COLUMNS:
+        if column.startswith("stays."):
+            leaf = column.split(".", 1)[1]
+            src, v = f"(SELECT unnest(stays) AS s FROM {table})", f"s.{leaf}"
+        else:
+            src, v = table, column
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{column}' AS column_name, CAST(count(*) AS BIGINT) AS n_values, "
+            f"CAST(count(*) FILTER (WHERE {v} IS NULL) AS BIGINT) AS nulls, "
+            f"CAST(count(*) FILTER (WHERE regexp_full_match({v}, '[0-9]{{14}}')) AS BIGINT) AS digits_14, "
+            f"CAST(count(*) FILTER (WHERE regexp_full_match({v}, '[0-9]{{12}}')) AS BIGINT) AS digits_12, "
+            f"CAST(count({sql_date_id(f'substring({v}, 1, 8)')}) AS BIGINT) AS date_resolved FROM {src}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+def _conflict_sql() -> str:
+    parts = []
+    for name in CONFLICT_DIMENSIONS:
+        spec = hospital.DIMENSIONS[name]
+        src = spec.source if not spec.explode else f"(SELECT *, unnest(stays) AS s FROM {spec.source})"
+        cols = ", ".join(f"{spec.source_path(c)} AS {c}" for c in spec.columns)
+        key = ", ".join(spec.key)
+        parts.append(
+            f"SELECT '{name}' AS dimension_name, CAST(count(*) AS BIGINT) AS n_keys, "
+            f"CAST(count(*) FILTER (WHERE versions >= 2) AS BIGINT) AS conflicting_keys FROM "
+            f"(SELECT {key}, count(*) AS versions FROM (SELECT DISTINCT {cols} FROM {src}) GROUP BY {key})"
+        )
+    return " UNION ALL ".join(parts)
+
+
+def _duplicate_sql() -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, CAST((SELECT count(*) FROM {t}) AS BIGINT) AS n_rows, "
+        f"CAST((SELECT count(DISTINCT doc_id) FROM {t}) AS BIGINT) AS distinct_doc_ids, "
+        f"CAST((SELECT count(*) FROM (SELECT doc_id FROM {t} GROUP BY 1 HAVING count(*) > 1)) AS BIGINT) AS repeated_doc_ids, "
+        f"CAST((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS surplus_identical_rows"
+        for t in hospital.COLLECTION_NAMES
+    )
+
+
+def _late_sync_sql() -> str:
+    parts = []
+    for table, activity in LATE_SYNC_PAIRS:
+        lag = f"({sql_date_id('substring(synced_at, 1, 8)')} - {sql_date_id(f'substring({activity}, 1, 8)')})"
+        parts.append(
+            f"SELECT '{table}' AS table_name, CAST(count(lag) AS BIGINT) AS rows_compared, "
+            f"CAST(count(*) FILTER (WHERE lag > {LATE_SYNC_DAYS}) AS BIGINT) AS late_rows, "
+            f"CAST(max(lag) AS BIGINT) AS max_lag_days FROM (SELECT {lag} AS lag FROM {table})"
+        )
+    return " UNION ALL ".join(parts)
+
+
+# Dangling foreign ids per fact column after a full load (0 everywhere when correct).
+DANGLING_IDS_SQL = _referential_sql()
+# Null and unmatched lookup values per fact column.
+LOOKUP_MISSES_SQL = _lookup_miss_sql()
+# Ambiguous values and extra rows per non-key lookup.
+FANOUT_SQL = _fanout_sql()
+# Profile of every packed stamp column.
+STAMP_QUALITY_SQL = _stamp_quality_sql()
+# Keys whose source rows disagree, per dimension with attributes.
+DIMENSION_CONFLICTS_SQL = _conflict_sql()
+# Repeated document ids and identical rows per collection.
+DUPLICATE_DOCUMENTS_SQL = _duplicate_sql()
+# Late synchronisation per collection.
+LATE_SYNC_SQL = _late_sync_sql()

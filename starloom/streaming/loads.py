@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators.keys import number_rows
-from starloom.operators.load import dimension_row_counts, fact_rows, load_dimension
+from starloom.operators.load import fact_rows, load_dimension, row_counts, stored_dimensions
 from starloom.plans import hospital
 from starloom.plans.jobs import fresh_warehouse
 from starloom.plans.loads import load_dimensions
@@ -48,14 +48,8 @@ def start_fact_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append fact rows for every arriving document of ``spec``'s source."""
-    names = sorted({c.dimension for c in spec.lookups})
-    dims = {}
-    for n in names:
-        d = warehouse.read(spark, n)
-        if d is None:
-            raise ValueError(f"dimension {n} must be stored before streaming {spec.name}")
-        dims[n] = d
-    counts = dimension_row_counts(spark, warehouse, names)
+    dims = stored_dimensions(spark, warehouse, sorted({c.dimension for c in spec.lookups}))
+    counts = row_counts(dims)
     path = warehouse.table_path(spec.name)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
