@@ -1,8 +1,8 @@
 """Warehouse loads: dimension groups, calendar and clock, facts, and the whole run.
 
 Each source collection is scanned once per run with its declared schema, pruned
-to the columns its dimensions use, and kept (memory, then disk) while those
-dimensions load. Facts load only after every dimension is stored, against the
+to the columns and nested fields its dimensions use, and kept (memory, then
+disk) while those dimensions load. Facts load only after every dimension is stored, against the
 dimensions opened fresh from the warehouse.
 """
 
@@ -13,7 +13,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.operators.load import load_dimension, load_fact
 from starloom.operators.lookup import DEFAULT_BROADCAST_ROWS
@@ -31,34 +30,6 @@ def report(spark: SparkSession, rows: Iterable[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame([(t, int(n)) for t, n in rows], REPORT_SCHEMA)
 
 
-def _narrow_element(leaves: list[str]):
-    """Element function keeping only ``leaves`` of a struct (a null element stays null)."""
-    def narrow(e):
-        return F.when(e.isNull(), F.lit(None)).otherwise(F.struct(*[e[leaf].alias(leaf) for leaf in leaves]))
-    return narrow
-
-
-def _pruned_source(source: DataFrame, specs: Sequence[DimensionSpec]) -> DataFrame:
-    """Only the columns (and nested stay fields) the given dimensions read."""
-    top: list[str] = []
-    nested: dict[str, list[str]] = {}
-    for spec in specs:
-        aliases = {alias: array for array, alias in spec.explode}
-        for c in spec.columns:
-            path = spec.source_path(c)
-            head, _, leaf = path.partition(".")
-            if leaf and head in aliases:
-                nested.setdefault(aliases[head], [])
-                if leaf not in nested[aliases[head]]:
-                    nested[aliases[head]].append(leaf)
-            elif path not in top:
-                top.append(path)
-    cols = [F.col(c) for c in top]
-    for array, leaves in nested.items():
-        cols.append(F.transform(array, _narrow_element(leaves)).alias(array))
-    return source.select(*cols)
-
-
 def load_dimensions(
     spark: SparkSession,
     sources: SourceCatalog,
@@ -82,7 +53,8 @@ def load_dimensions(
     shared: dict[str, DataFrame] = {}
     kept: list[DataFrame] = []
     for source_name, group in by_source.items():
-        df = _pruned_source(sources.read(spark, source_name), group)
+        paths = list(dict.fromkeys(p for spec in group for p in spec.source_paths()))
+        df = sources.read(spark, source_name, paths)
         if len(group) > 1:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             kept.append(df)
@@ -127,7 +99,7 @@ def load_facts(
     def one(name: str) -> int:
         spec = hospital.FACTS[name]
         return load_fact(
-            spark, sources.read(spark, spec.source), spec, warehouse, hospital.DIMENSIONS,
+            spark, sources.read(spark, spec.source, spec.source_paths()), spec, warehouse, hospital.DIMENSIONS,
             broadcast_rows=broadcast_rows, on_duplicate=on_duplicate,
         )
 

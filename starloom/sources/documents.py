@@ -10,6 +10,34 @@ from pyspark.sql import types as T
 from starloom.sources.schemas import COLLECTIONS
 
 
+def prune_schema(schema: T.StructType, paths: list[str]) -> T.StructType:
+    """The part of ``schema`` that the dotted ``paths`` reach, in schema order.
+
+    ``stays.room_name`` keeps field ``room_name`` of the structs in array
+    ``stays``. Reading with the pruned schema makes the scan skip every other
+    column and nested field, which Spark does not do by itself for fields used
+    under an explode.
+    """
+    wanted: dict[str, list[str]] = {}
+    for p in paths:
+        head, _, rest = p.partition(".")
+        wanted.setdefault(head, [])
+        if rest:
+            wanted[head].append(rest)
+    fields = []
+    for f in schema.fields:
+        if f.name not in wanted:
+            continue
+        rest = wanted[f.name]
+        dtype = f.dataType
+        if rest and isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
+            dtype = T.ArrayType(prune_schema(dtype.elementType, rest), dtype.containsNull)
+        elif rest and isinstance(dtype, T.StructType):
+            dtype = prune_schema(dtype, rest)
+        fields.append(T.StructField(f.name, dtype, f.nullable))
+    return T.StructType(fields)
+
+
 def scan_documents(
     spark: SparkSession,
     path: str,
@@ -48,8 +76,10 @@ class SourceCatalog:
         base = f"{self.root.rstrip('/')}/{name}"
         return f"{base}.{ext}" if ext else base
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return scan_documents(spark, self.path(name), self.schemas[name], self.fmt, self.options)
+    def read(self, spark: SparkSession, name: str, paths: list[str] | None = None) -> DataFrame:
+        """The collection with its declared schema, or only the dotted ``paths`` of it."""
+        schema = self.schemas[name] if paths is None else prune_schema(self.schemas[name], paths)
+        return scan_documents(spark, self.path(name), schema, self.fmt, self.options)
 
     def read_stream(self, spark: SparkSession, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """The collection as a stream of arriving files.

@@ -43,6 +43,15 @@ class DimensionSpec:
     def source_path(self, column: str) -> str:
         return self.paths.get(column, column)
 
+    def source_paths(self) -> list[str]:
+        """Dotted source paths the dimension reads (exploded fields under the array's name)."""
+        arrays = {alias: array for array, alias in self.explode}
+        out = []
+        for c in self.columns:
+            head, _, rest = self.source_path(c).partition(".")
+            out.append(f"{arrays[head]}.{rest}" if rest and head in arrays else self.source_path(c))
+        return out
+
     @staticmethod
     def from_json(text: str) -> DimensionSpec:
         d = json.loads(text)
@@ -93,6 +102,20 @@ class FactSpec:
     def lookups(self) -> tuple[FactColumn, ...]:
         return tuple(c for c in self.columns if c.kind == LOOKUP)
 
+    def source_paths(self) -> list[str]:
+        """Dotted source paths the fact reads (exploded fields under the array's name)."""
+        paths: list[str] = []
+        for c in self.columns:
+            path = c.source
+            if self.explode is not None:
+                array, alias = self.explode
+                head, _, rest = path.partition(".")
+                if head == alias:
+                    path = f"{array}.{rest}"
+            if path not in paths:
+                paths.append(path)
+        return paths
+
 
 def copy(name: str, source: str | None = None) -> FactColumn:
     return FactColumn(name, COPY, source or name)
