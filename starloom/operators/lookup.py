@@ -81,6 +81,50 @@ def lookup_key(
     return joined.drop(f"_lk_src_{output}", f"_lk_{output}")
 
 
+def lookup_replace(
+    df: DataFrame,
+    column: str,
+    dim: DataFrame,
+    dim_column: str,
+    id_col: str,
+    *,
+    unique: bool = True,
+    on_duplicate: str = "min_id",
+    broadcast: bool = False,
+) -> DataFrame:
+    """Replace ``column`` by the id of its member, under the same name and position."""
+    tmp = f"_lk_id_{column}"
+    out = lookup_key(df, column, dim, dim_column, id_col, tmp,
+                     unique=unique, on_duplicate=on_duplicate, broadcast=broadcast)
+    return out.select(*[F.col(tmp).alias(column) if c == column else F.col(f"`{c}`") for c in df.columns])
+
+
+def lookup_attributes(
+    df: DataFrame,
+    value: Column | str,
+    dim: DataFrame,
+    dim_column: str,
+    attributes: dict[str, str],
+    *,
+    broadcast: bool = False,
+) -> DataFrame:
+    """Add attributes of the member whose ``dim_column`` equals ``value``, renamed.
+
+    ``attributes`` maps a dimension column to its output name; only those columns
+    of the dimension take part in the join. ``dim_column`` must be the
+    dimension's key (one member per value).
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    table = dim.where(F.col(dim_column).isNotNull()).select(
+        F.col(dim_column).alias("_lk_attr_key"), *[F.col(c).alias(o) for c, o in attributes.items()]
+    )
+    if broadcast:
+        table = F.broadcast(table)
+    keyed = df.withColumn("_lk_attr_src", value)
+    joined = keyed.join(table, F.col("_lk_attr_src") == F.col("_lk_attr_key"), "left")
+    return joined.drop("_lk_attr_src", "_lk_attr_key")
+
+
 def lookup_star(
     df: DataFrame,
     lookups: Sequence[Lookup],
