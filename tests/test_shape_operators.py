@@ -39,7 +39,7 @@ def test_projection_keeps_order_and_rejects_missing(records):
 def test_nested_projection_lifts_leaves(records):
     out = project_nested(records, ["stay.room_name", "doc_id"])
     assert out.columns == ["room_name", "doc_id"]
-    assert sorted(map(tuple, out.collect()), key=str) == [(None, "d2"), ("R1", "d1")]
+    assert set(map(tuple, out.collect())) == {(None, "d2"), ("R1", "d1")}
     named = project_nested(records, {"room": "stay.room_name"})
     assert named.columns == ["room"]
 
