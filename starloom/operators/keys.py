@@ -10,6 +10,9 @@ they are broadcast):
   fixed, so a cheap pass counts rows per split and the numbering, fused into the
   job that writes the rows, sees exactly those partitions. A retried task
   re-reads its split and gets the same ids; nothing is materialised.
+* :func:`number_in_one_task` numbers a set checked to hold at most
+  :data:`SINGLE_TASK_ROWS` rows in one sorted task, the cheapest way for the
+  new members of a dimension.
 * :func:`number_rows` numbers any plan, including one after a shuffle. The rows
   are materialised once (a reliable checkpoint in ``spark.checkpoint.dir``) and
   both the count and the numbering read that checkpoint, so sampled range bounds
@@ -24,7 +27,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,13 +58,9 @@ def number_rows(
     """
     checkpoint_dir(df.sparkSession)
     if order_by:
-        # The range sort samples its input before sorting it; keeping the input
-        # avoids computing the upstream plan twice.
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            staged = kept.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).checkpoint(eager=True)
-        finally:
-            kept.unpersist()
+        # The range sort samples its input before sorting it; persist an
+        # expensive input first so it is not computed twice.
+        staged = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).checkpoint(eager=True)
     else:
         staged = df.checkpoint(eager=True)
 
@@ -98,3 +96,21 @@ def number_scanned_rows(df: DataFrame, id_col: str, start: int = 0) -> Numbered:
     """
     counts = df.select(F.spark_partition_id().alias(_PID)).groupBy(_PID).count().collect()
     return _with_offsets(df, counts, start, id_col, df.columns)
+
+
+# Largest row count numbered in a single sorted task (checked by a count first).
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def number_in_one_task(df: DataFrame, id_col: str, order_by: Sequence[str], start: int = 0) -> DataFrame:
+    """Ids ``start, start+1, ...`` in key order, from one sorted partition.
+
+    For inputs whose size has been checked against :data:`SINGLE_TASK_ROWS`:
+    one task sorts them and numbers them in order, with no checkpoint and no
+    count pass. The keys must be unique, so the order (and the ids) is the same
+    however often the plan is computed.
+    """
+    ordered = df.repartition(1).sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order_by])
+    return ordered.select(
+        *[F.col(f"`{c}`") for c in df.columns], (F.lit(start) + F.monotonically_increasing_id()).alias(id_col)
+    )

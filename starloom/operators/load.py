@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.stamps import date_id, minute_time, stamp_date, stamp_time, time_id
-from starloom.operators.keys import number_rows, number_scanned_rows
+from starloom.operators.keys import SINGLE_TASK_ROWS, number_in_one_task, number_rows, number_scanned_rows
 from starloom.operators.lookup import DEFAULT_BROADCAST_ROWS, Lookup, lookup_star
 from starloom.operators.shape import anti_join_keys, dedup_by_key, explode_chain
 from starloom.sources.warehouse import Warehouse, align_schema
@@ -65,12 +66,20 @@ def load_dimension(
     changed in the source.
     """
     stored = warehouse.read(spark, spec.name)
-    fresh = new_members(dimension_members(source, spec), stored, spec)
-    numbered = number_rows(fresh, spec.id_column, order_by=spec.key, start=_max_id(stored, spec.id_column) + 1)
-    if numbered.count == 0 and stored is not None:
-        return 0
-    warehouse.append(numbered.rows.select(*spec.output_columns), spec.name)
-    return numbered.count
+    start = _max_id(stored, spec.id_column) + 1
+    fresh = new_members(dimension_members(source, spec), stored, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = fresh.count()
+        if n == 0 and stored is not None:
+            return 0
+        if n <= SINGLE_TASK_ROWS:
+            rows = number_in_one_task(fresh, spec.id_column, spec.key, start)
+        else:
+            rows = number_rows(fresh, spec.id_column, order_by=spec.key, start=start).rows
+        warehouse.append(rows.select(*spec.output_columns), spec.name)
+    finally:
+        fresh.unpersist()
+    return n
 
 
 # -- facts --------------------------------------------------------------------
@@ -173,6 +182,19 @@ def stored_dimensions(spark: SparkSession, warehouse: Warehouse, names: list[str
     return dims
 
 
+def _spread(df: DataFrame, partitions: int) -> DataFrame:
+    """Rows spread over every core when the scan yields fewer partitions than cores.
+
+    A source of a few large row groups reads as a handful of splits; the lookups
+    after it would then run in those few tasks. Large sources have more splits
+    than cores and are left as they are (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if partitions < cores:
+        return df.repartition(cores)
+    return df
+
+
 def load_fact(
     spark: SparkSession,
     source: DataFrame,
@@ -196,7 +218,8 @@ def load_fact(
     one_row_per_grain = on_duplicate == "min_id" or all(c.unique for c in spec.lookups)
     if warehouse.read(spark, spec.name) is None and one_row_per_grain:
         numbered = number_scanned_rows(grain, spec.id_column)
-        rows = resolve_fact(numbered.rows, spec, dims, dimension_specs,
+        spread = _spread(numbered.rows, grain.rdd.getNumPartitions())
+        rows = resolve_fact(spread, spec, dims, dimension_specs,
                             extra={spec.id_column: F.col(spec.id_column)}, **opts)
         warehouse.append(rows.select(*spec.output_columns), spec.name)
         return numbered.count

@@ -155,5 +155,5 @@ def lookup_star(
         if small(lk):
             table = F.broadcast(table)
         out = out.join(table, F.col(f"_lk_src_{lk.output}") == F.col(f"_lk_{lk.output}"), "left")
-        out = out.drop(f"_lk_{lk.output}")
-    return out.drop(*[f"_lk_src_{lk.output}" for lk in lookups])
+    helpers = {f"_lk_src_{lk.output}" for lk in lookups} | {f"_lk_{lk.output}" for lk in lookups}
+    return out.select(*[F.col(f"`{c}`") for c in out.columns if c not in helpers])

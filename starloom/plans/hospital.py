@@ -7,7 +7,13 @@ lookups that miss (case or space variants, unknown or null values) give null ids
 
 from __future__ import annotations
 
+from pyspark.sql import types as T
+
+from starloom.sources.schemas import COLLECTIONS
 from starloom.specs import (
+    COPY,
+    DATE_TEXT,
+    TIME_TEXT,
     DimensionSpec,
     FactSpec,
     copy,
@@ -239,3 +245,64 @@ COLLECTION_NAMES = (
     "treatments", "service_orders", "invoice_lines", "lab_tests", "merged_orders",
     "services", "invoices", "procedures", "admissions",
 )
+
+
+# -- stored table layouts ----------------------------------------------------------
+def _path_type(schema: T.StructType, path: str) -> T.DataType:
+    head, _, rest = path.partition(".")
+    dtype = schema[head].dataType
+    if not rest:
+        return dtype
+    if isinstance(dtype, T.ArrayType):
+        dtype = dtype.elementType
+    return _path_type(dtype, rest)
+
+
+def dimension_schema(spec: DimensionSpec) -> T.StructType:
+    """Stored layout of an extracted dimension: its columns, then the bigint id."""
+    source = COLLECTIONS[spec.source]
+    fields = [T.StructField(c, _path_type(source, spec.source_paths()[i]), True) for i, c in enumerate(spec.columns)]
+    return T.StructType(fields + [T.StructField(spec.id_column, T.LongType(), True)])
+
+
+def fact_schema(spec: FactSpec) -> T.StructType:
+    """Stored layout of a fact: its columns in order, then the bigint row id."""
+    source = COLLECTIONS[spec.source]
+    paths = dict(zip([c.name for c in spec.columns], _fact_paths(spec)))
+    fields = []
+    for c in spec.columns:
+        if c.kind == COPY:
+            dtype = _path_type(source, paths[c.name])
+        elif c.kind in (DATE_TEXT, TIME_TEXT):
+            dtype = T.StringType()
+        else:
+            dtype = T.LongType()
+        fields.append(T.StructField(c.name, dtype, True))
+    return T.StructType(fields + [T.StructField(spec.id_column, T.LongType(), True)])
+
+
+def _fact_paths(spec: FactSpec) -> list[str]:
+    out = []
+    for c in spec.columns:
+        head, _, rest = c.source.partition(".")
+        out.append(f"{spec.explode[0]}.{rest}" if spec.explode and head == spec.explode[1] else c.source)
+    return out
+
+
+CALENDAR_SCHEMA = T.StructType([
+    T.StructField("date_key", T.StringType(), True), T.StructField("date_id", T.LongType(), True),
+    T.StructField("day", T.StringType(), True), T.StructField("month", T.StringType(), True),
+    T.StructField("year", T.StringType(), True),
+])
+CLOCK_SCHEMA = T.StructType([
+    T.StructField("time_key", T.StringType(), True), T.StructField("time_id", T.LongType(), True),
+    T.StructField("hour", T.StringType(), True),
+])
+
+# Layout of every warehouse table, so stored tables open without reading footers.
+TABLE_SCHEMAS: dict[str, T.StructType] = {
+    CALENDAR: CALENDAR_SCHEMA,
+    CLOCK: CLOCK_SCHEMA,
+    **{name: dimension_schema(spec) for name, spec in DIMENSIONS.items()},
+    **{name: fact_schema(spec) for name, spec in FACTS.items()},
+}

@@ -26,8 +26,8 @@ from starloom.specs import DimensionSpec, FactSpec
 
 
 def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
-    """An empty Parquet warehouse in a new folder under the job warehouse root."""
-    return Warehouse(new_job_folder(spark, label))
+    """An empty Parquet warehouse of the hospital model in a new folder under the job warehouse root."""
+    return Warehouse(new_job_folder(spark, label), schemas=dict(hospital.TABLE_SCHEMAS))
 
 
 def stored(spark: SparkSession, warehouse: Warehouse, table: str) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _MISSING_TABLE_TEXT = ("does not exist", "doesn't exist", "not found")
 
@@ -45,11 +46,14 @@ class Warehouse:
     each table is the sub-folder named after it. ``kind="jdbc"``: ``location`` is a
     JDBC URL and ``options`` carries driver and credentials; writes run with
     transactions off (``isolationLevel=NONE``), as a bulk warehouse sink does.
+    ``schemas`` optionally gives the known layout of Parquet tables, which are
+    then opened without reading file footers.
     """
 
     location: str
     kind: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    schemas: dict[str, T.StructType] = field(default_factory=dict)
 
     def table_path(self, table: str) -> str:
         return f"{self.location.rstrip('/')}/{table}"
@@ -59,7 +63,10 @@ class Warehouse:
         """Open ``table`` fresh, or return ``None`` when it does not exist."""
         try:
             if self.kind == "parquet":
-                return spark.read.parquet(self.table_path(table))
+                reader = spark.read
+                if table in self.schemas:
+                    reader = reader.schema(self.schemas[table])
+                return reader.parquet(self.table_path(table))
             df = (spark.read.format("jdbc").option("url", self.location)
                   .option("dbtable", table).options(**self.options).load())
             df.schema  # resolve now, so a missing table shows here

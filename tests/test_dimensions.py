@@ -55,3 +55,11 @@ def test_dimension_matches_reference(spark, name):
 def test_dimension_matches_reference_at_scale(spark, name):
     job, sql = JOBS[name]
     assert_same_rows(job(spark, data_dir("sf0.01")), "sf0.01", sql)
+
+
+def test_large_member_sets_take_the_distributed_numbering(spark, monkeypatch):
+    import starloom.operators.load as load
+
+    monkeypatch.setattr(load, "SINGLE_TASK_ROWS", 0)
+    job, sql = JOBS["dim_patient"]
+    assert_same_rows(job(spark, data_dir("odd")), "odd", sql)
