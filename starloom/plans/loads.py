@@ -131,3 +131,36 @@ def load_warehouse(
     ))
     done.update(load_facts(spark, sources, warehouse, broadcast_rows=broadcast_rows))
     return report(spark, [(t, done[t]) for t in ALL_TABLES])
+
+
+# -- reference statements (DuckDB): rows each run appends --------------------------------
+def _appended_sql(names, zero: bool = False) -> str:
+    from starloom.plans.reference_sql import dimension_sql, fact_sql
+
+    parts = []
+    for name in names:
+        if zero:
+            count = "0"
+        elif name == hospital.CALENDAR:
+            count = "50039"
+        elif name == hospital.CLOCK:
+            count = "86400"
+        elif name in hospital.DIMENSIONS:
+            count = f"(SELECT count(*) FROM ({dimension_sql(hospital.DIMENSIONS[name])}))"
+        else:
+            count = f"(SELECT count(*) FROM ({fact_sql(hospital.FACTS[name])}))"
+        parts.append(f"SELECT '{name}' AS table_name, CAST({count} AS BIGINT) AS rows_appended")
+    return " UNION ALL ".join(parts)
+
+
+# First load of every table into an empty warehouse.
+WAREHOUSE_LOAD_SQL = _appended_sql(ALL_TABLES)
+# A second run over unchanged sources appends nothing.
+WAREHOUSE_RERUN_SQL = _appended_sql(ALL_TABLES, zero=True)
+# Each dimension group into an empty warehouse.
+DIMENSION_GROUP_1_SQL = _appended_sql(hospital.DIMENSION_GROUPS[1])
+DIMENSION_GROUP_2_SQL = _appended_sql(hospital.DIMENSION_GROUPS[2])
+DIMENSION_GROUP_4_SQL = _appended_sql(hospital.DIMENSION_GROUPS[4])
+DIMENSION_GROUP_5_SQL = _appended_sql(hospital.DIMENSION_GROUPS[5])
+# The four facts against stored dimensions.
+FACT_TABLES_SQL = _appended_sql(hospital.FACT_LOAD_ORDER)
