@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from starloom.functions.stamps import date_id, minute_time, stamp_date, stamp_time, time_id
 from starloom.operators.load import append_fact_rows, load_dimension
