@@ -44,12 +44,12 @@ def dimension_job(spark: SparkSession, source_dir: str, spec: DimensionSpec) ->
     return stored(spark, wh, spec.name).select(*spec.output_columns)
 
 
-def fact_job(spark: SparkSession, source_dir: str, spec: FactSpec) -> DataFrame:
+def fact_job(spark: SparkSession, source_dir: str, spec: FactSpec, on_duplicate: str = "min_id") -> DataFrame:
     """Load the dimensions a fact uses, then the fact; the stored fact rows."""
     wh = fresh_warehouse(spark, spec.name)
     sources = SourceCatalog(source_dir)
     load_dimensions(spark, sources, wh, sorted({c.dimension for c in spec.lookups}))
-    load_facts(spark, sources, wh, [spec.name])
+    load_facts(spark, sources, wh, [spec.name], on_duplicate=on_duplicate)
     return stored(spark, wh, spec.name).select(*spec.output_columns)
 
 
@@ -193,6 +193,15 @@ def service_order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_job(spark, source_dir, hospital.SERVICE_ORDER)
 
 
+def service_order_fact_every_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Service order facts keeping every matching member of ambiguous lookups.
+
+    Facility names match several (code, name) members, so orders repeat once per
+    match, as loads without a smallest-id rule produce them; ids stay distinct.
+    """
+    return fact_job(spark, source_dir, hospital.SERVICE_ORDER, on_duplicate="fanout")
+
+
 def invoice_line_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Invoice lines as fact rows, with two department roles and order date and time ids."""
     return fact_job(spark, source_dir, hospital.INVOICE_LINE)

@@ -79,11 +79,12 @@ def fact_id_source_sql(c, v: str) -> str:
     return sql_minute_time(v)
 
 
-def fact_sql(spec: FactSpec, with_values: bool = False) -> str:
+def fact_sql(spec: FactSpec, with_values: bool = False, every_match: bool = False) -> str:
     """Fact rows without the row id; ambiguous lookups take the smallest id.
 
     With ``with_values`` each id column ``x`` also gets ``_value_x``, the text it
-    was resolved from.
+    was resolved from. With ``every_match`` ambiguous lookups keep one row per
+    matching member instead of the smallest id.
     """
     src = _source_sql(spec.source, spec.explode)
     joins, exprs = [], []
@@ -105,10 +106,13 @@ def fact_sql(spec: FactSpec, with_values: bool = False) -> str:
             exprs.append(f"{sql_time_id(sql_minute_time(v))} AS {c.name}")
         elif c.kind == LOOKUP:
             dim = hospital.DIMENSIONS[c.dimension]
-            joins.append(
-                f"LEFT JOIN (SELECT {c.dim_column} AS v, min({dim.id_column}) AS id FROM ({dimension_sql(dim)}) "
-                f"WHERE {c.dim_column} IS NOT NULL GROUP BY 1) l{i} ON l{i}.v = {v}"
-            )
+            if every_match and not c.unique:
+                table = (f"SELECT {c.dim_column} AS v, {dim.id_column} AS id FROM ({dimension_sql(dim)}) "
+                         f"WHERE {c.dim_column} IS NOT NULL")
+            else:
+                table = (f"SELECT {c.dim_column} AS v, min({dim.id_column}) AS id FROM ({dimension_sql(dim)}) "
+                         f"WHERE {c.dim_column} IS NOT NULL GROUP BY 1")
+            joins.append(f"LEFT JOIN ({table}) l{i} ON l{i}.v = {v}")
             exprs.append(f"l{i}.id AS {c.name}")
     return f"SELECT {', '.join(exprs)} FROM {src} f {' '.join(joins)}"
 
@@ -146,6 +150,7 @@ DISCHARGE_DIAGNOSIS_DIMENSION_SQL = dimension_sql(hospital.DISCHARGE_DIAGNOSIS)
 SERVICE_ORDER_FACT_ROWS_SQL = fact_sql(hospital.SERVICE_ORDER)
 INVOICE_LINE_FACT_ROWS_SQL = fact_sql(hospital.INVOICE_LINE)
 LAB_TEST_FACT_ROWS_SQL = fact_sql(hospital.LAB_TEST)
+SERVICE_ORDER_EVERY_MATCH_ROWS_SQL = fact_sql(hospital.SERVICE_ORDER, every_match=True)
 TREATMENT_STAY_FACT_ROWS_SQL = fact_sql(hospital.TREATMENT_STAY)
 
 # Calendar and clock, generated.

@@ -34,3 +34,10 @@ def test_fact_matches_reference(spark, name, dataset):
     assert tuple(df.columns) == spec.output_columns
     assert_same_rows(df, dataset, sql, [c.name for c in spec.columns])
     assert_dense_ids(df, spec.id_column)
+
+
+def test_every_match_policy_repeats_orders_per_member(spark):
+    spec = hospital.SERVICE_ORDER
+    df = jobs.service_order_fact_every_match(spark, data_dir("odd"))
+    assert_same_rows(df, "odd", ref.SERVICE_ORDER_EVERY_MATCH_ROWS_SQL, [c.name for c in spec.columns])
+    assert_dense_ids(df, spec.id_column)

@@ -43,3 +43,20 @@ def test_row_ids_do_not_depend_on_partitioning(spark):
         assert sorted(first.collect()) == sorted(second.collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_corrections_merged_in_batches_equal_one_merge(spark):
+    from pyspark.sql import functions as F
+
+    from starloom.plans.jobs import fresh_warehouse
+    from starloom.sources.documents import SourceCatalog
+
+    labs = SourceCatalog(data_dir("odd")).read(spark, "lab_tests")
+    wh = fresh_warehouse(spark, "merge_batches")
+    years = [r[0] for r in labs.select(F.substring("synced_at", 1, 4).alias("y")).distinct().collect()]
+    for year in sorted(years, key=lambda y: (y is None, y or ""), reverse=True):
+        batch = labs.where(F.substring("synced_at", 1, 4).eqNullSafe(F.lit(year)))
+        corrections.merge_lab_tests(spark, wh, batch)
+    corrections.merge_lab_tests(spark, wh, labs)
+    merged = wh.read(spark, corrections.LAB_TEST_TABLE)
+    assert_same_rows(merged, "odd", corrections.CURRENT_LAB_TESTS_SQL)
