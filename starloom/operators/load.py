@@ -76,7 +76,7 @@ def load_dimension(
             rows = number_in_one_task(fresh, spec.id_column, spec.key, start)
         else:
             rows = number_rows(fresh, spec.id_column, order_by=spec.key, start=start).rows
-        warehouse.append(rows.select(*spec.output_columns), spec.name)
+        warehouse.append(rows.select(*spec.output_columns), spec.name, stored)
     finally:
         fresh.unpersist()
     return n
@@ -156,7 +156,7 @@ def append_fact_rows(spark: SparkSession, rows: DataFrame, spec: FactSpec, wareh
     numbered = number_rows(fresh, spec.id_column, start=_max_id(stored, spec.id_column) + 1)
     if numbered.count == 0 and stored is not None:
         return 0
-    warehouse.append(numbered.rows.select(*spec.output_columns), spec.name)
+    warehouse.append(numbered.rows.select(*spec.output_columns), spec.name, stored)
     return numbered.count
 
 
@@ -216,12 +216,12 @@ def load_fact(
     opts = dict(dimension_rows=dimension_rows, broadcast_rows=broadcast_rows, on_duplicate=on_duplicate)
     grain = fact_source_rows(source, spec)
     one_row_per_grain = on_duplicate == "min_id" or all(c.unique for c in spec.lookups)
-    if warehouse.read(spark, spec.name) is None and one_row_per_grain:
+    if one_row_per_grain and warehouse.read(spark, spec.name) is None:
         numbered = number_scanned_rows(grain, spec.id_column)
         spread = _spread(numbered.rows, grain.rdd.getNumPartitions())
         rows = resolve_fact(spread, spec, dims, dimension_specs,
                             extra={spec.id_column: F.col(spec.id_column)}, **opts)
-        warehouse.append(rows.select(*spec.output_columns), spec.name)
+        warehouse.append(rows.select(*spec.output_columns), spec.name, None)
         return numbered.count
     rows = resolve_fact(grain, spec, dims, dimension_specs, **opts)
     return append_fact_rows(spark, rows, spec, warehouse)

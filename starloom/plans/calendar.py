@@ -55,7 +55,7 @@ def load_calendar(spark: SparkSession, warehouse: Warehouse, table: str = "dim_d
     try:
         n = rows.count()
         if n or stored is None:
-            warehouse.append(rows, table)
+            warehouse.append(rows, table, stored)
     finally:
         rows.unpersist()
     return n

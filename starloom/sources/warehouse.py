@@ -91,13 +91,15 @@ class Warehouse:
         return self.read(spark, table) is not None
 
     # -- writes -------------------------------------------------------------
-    def append(self, df: DataFrame, table: str) -> None:
+    def append(self, df: DataFrame, table: str, stored: DataFrame | None | object = ...) -> None:
         """Append rows without deduplication; the first append creates the table.
 
         Rows are cast to the stored column order and types so appends never
-        change a table's schema.
+        change a table's schema. ``stored`` passes the table as the caller just
+        opened it (``None`` when missing) to save opening it again.
         """
-        stored = self.read(df.sparkSession, table)
+        if stored is ...:
+            stored = self.read(df.sparkSession, table)
         if stored is not None:
             df = align_schema(df, stored)
         self._save(df, table, "append")
