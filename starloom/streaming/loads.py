@@ -6,7 +6,8 @@ batch without losing or repeating rows:
 * lab test facts: each micro-batch is resolved against dimensions stored before
   the stream started and written with a dynamic overwrite of its own
   ``batch_id`` partition, so a replayed batch replaces its earlier attempt.
-  Row ids are ``batch_id * 2**36 + dense position``, distinct over all batches.
+  Row ids are ``batch_id * 2**36 + dense position``, distinct over all batches,
+  assigned where the batch's files are read.
 * dimension members: each micro-batch appends the keys the stored table lacks
   (null-safe anti join), so a replay finds its members already stored.
 * re-delivered documents: streaming deduplication on ``doc_id`` keeps every seen
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.operators.keys import number_rows
-from starloom.operators.load import fact_rows, load_dimension, row_counts, stored_dimensions
+from starloom.operators.keys import number_scanned_rows
+from starloom.operators.load import fact_source_rows, load_dimension, resolve_fact, row_counts, stored_dimensions
 from starloom.plans import hospital
 from starloom.plans.jobs import fresh_warehouse
 from starloom.plans.loads import load_dimensions
@@ -53,9 +54,12 @@ def start_fact_stream(
     path = warehouse.table_path(spec.name)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = fact_rows(batch, spec, dims, hospital.DIMENSIONS, dimension_rows=counts)
-        numbered = number_rows(rows, spec.id_column, start=batch_id << BATCH_ID_BITS)
-        out = numbered.rows.select(*spec.output_columns).withColumn("batch_id", F.lit(batch_id))
+        # A micro-batch of a file stream is a scan of that batch's files, so its
+        # rows are numbered where they are read, as in a first batch load.
+        numbered = number_scanned_rows(fact_source_rows(batch, spec), spec.id_column, start=batch_id << BATCH_ID_BITS)
+        rows = resolve_fact(numbered.rows, spec, dims, hospital.DIMENSIONS, dimension_rows=counts,
+                            extra={spec.id_column: F.col(spec.id_column)})
+        out = rows.select(*spec.output_columns).withColumn("batch_id", F.lit(batch_id))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(path))
 
