@@ -133,3 +133,30 @@ def test_write_if_absent_and_align(spark):
         pass
     assert wh.read(spark, "never_written") is None
     assert not os.path.exists(os.path.join(wh.location, "never_written"))
+
+
+def test_hot_and_null_keys_keep_whole_results(spark):
+    # Made-up orders: a third of the rows share one department name, with
+    # conflicting codes; a tenth have no name at all.
+    rows = []
+    for i in range(3000):
+        if i % 3 == 0:
+            rows.append((f"K{i % 7}", "Hot"))
+        elif i % 10 == 1:
+            rows.append((f"N{i % 5}", None))
+        else:
+            rows.append((f"C{i}", f"Dept {i % 50:02d}"))
+    orders = spark.createDataFrame(rows, "code string, name string").repartition(6)
+    wh = _wh("skew")
+    n = load_dimension(spark, orders, DEPT, wh)
+    dim = wh.read(spark, "dim_dept")
+    names = {r["name"]: (r["code"], r["dept_id"]) for r in dim.collect()}
+    expected = {name for _, name in rows}
+    assert n == len(names) == len(expected) and set(names) == expected
+    assert names[None][0] == "N1" and names["Hot"][0] == "K0"
+    assert sorted(i for _, i in names.values()) == list(range(len(expected)))
+    assert names[None][1] == 0
+    resolved = lookup_key(orders, "name", dim, "name", "dept_id", "id")
+    assert resolved.count() == 3000
+    assert resolved.where("name IS NULL AND id IS NOT NULL").count() == 0
+    assert resolved.where("name = 'Hot'").select("id").distinct().collect()[0]["id"] == names["Hot"][1]
