@@ -7,8 +7,9 @@ with many versions is reduced on the map side). ``max`` is associative, so
 merging batches one after another gives the same table as merging them at once,
 in any row order.
 
-Plain Parquet folders have no ``MERGE``: the merged table is checkpointed (cutting
-its lineage from the files it replaces) and then written over the old version.
+Plain Parquet folders have no ``MERGE``: the merged buckets are checkpointed
+(cutting their lineage from the files they replace) and then written over the
+old versions of those buckets only.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], rank: Sequence[Column])
     return best.select(*key, *[F.col(f"_best.`{c}`").alias(c) for c in values]).select(*rows.columns)
 
 
+BUCKET = "key_bucket"
+
+
 def merge_into(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -41,15 +45,29 @@ def merge_into(
     incoming: DataFrame,
     key: Sequence[str],
     rank: Sequence[Column],
+    buckets: int = 32,
 ) -> int:
-    """Insert unseen keys and replace stored versions that rank lower; return stored rows.
+    """Insert unseen keys and replace stored versions that rank lower; return rows rewritten.
 
-    A rerun with the same input changes nothing.
+    The stored table is partitioned into ``buckets`` by a hash of the key. A
+    merge reads and rewrites only the buckets its incoming keys fall into (a
+    semi join on the bucket column, which dynamic partition pruning turns into
+    skipped folders) with a dynamic partition overwrite; the other buckets stay
+    as they are. Choose ``buckets`` so one bucket stays around a gigabyte. A
+    rerun with the same input changes nothing.
     """
+    key = list(key)
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+    tagged = incoming.withColumn(BUCKET, bucket)
     stored = warehouse.read(spark, table)
-    union = incoming if stored is None else incoming.unionByName(align_schema(stored, incoming))
+    union = tagged
+    if stored is not None:
+        touched = F.broadcast(tagged.select(BUCKET).distinct())
+        previous = stored.join(touched, BUCKET, "left_semi")
+        union = tagged.unionByName(align_schema(previous, tagged))
     checkpoint_dir(spark)
-    merged = latest_per_key(union, key, rank).checkpoint(eager=True)
+    merged = latest_per_key(union, [*key, BUCKET], rank).checkpoint(eager=True)
     n = merged.count()
-    merged.write.mode("overwrite").parquet(warehouse.table_path(table))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(warehouse.table_path(table)))
     return n

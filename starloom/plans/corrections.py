@@ -43,8 +43,9 @@ def merge_lab_tests(spark: SparkSession, warehouse: Warehouse, batch: DataFrame)
 def current_lab_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert every lab test document into an empty table; one current row per doc_id."""
     wh = fresh_warehouse(spark, "merge_lab_test_corrections")
-    merge_lab_tests(spark, wh, SourceCatalog(source_dir).read(spark, "lab_tests"))
-    return stored(spark, wh, LAB_TEST_TABLE)
+    labs = SourceCatalog(source_dir).read(spark, "lab_tests")
+    merge_lab_tests(spark, wh, labs)
+    return stored(spark, wh, LAB_TEST_TABLE).select(*labs.columns)
 
 
 # Reference statement (DuckDB): the current version per document; ties on the

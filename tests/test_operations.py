@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from starloom.plans import corrections, operations
@@ -58,5 +60,30 @@ def test_corrections_merged_in_batches_equal_one_merge(spark):
         batch = labs.where(F.substring("synced_at", 1, 4).eqNullSafe(F.lit(year)))
         corrections.merge_lab_tests(spark, wh, batch)
     corrections.merge_lab_tests(spark, wh, labs)
-    merged = wh.read(spark, corrections.LAB_TEST_TABLE)
+    merged = wh.read(spark, corrections.LAB_TEST_TABLE).select(*labs.columns)
+    assert_same_rows(merged, "odd", corrections.CURRENT_LAB_TESTS_SQL)
+
+
+def test_small_batch_rewrites_only_its_bucket(spark):
+    from pyspark.sql import functions as F
+
+    from starloom.operators.merge import BUCKET
+    from starloom.plans.jobs import fresh_warehouse
+    from starloom.sources.documents import SourceCatalog
+
+    labs = SourceCatalog(data_dir("odd")).read(spark, "lab_tests")
+    wh = fresh_warehouse(spark, "merge_bucket")
+    corrections.merge_lab_tests(spark, wh, labs)
+    root = wh.table_path(corrections.LAB_TEST_TABLE).removeprefix("file:")
+
+    def files():
+        return {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith(BUCKET)}
+
+    before = files()
+    one = labs.where(F.col("doc_id").isNotNull()).orderBy("doc_id").limit(1)
+    corrections.merge_lab_tests(spark, wh, one)
+    after = files()
+    changed = [d for d in before if before[d] != after[d]]
+    assert len(changed) == 1
+    merged = wh.read(spark, corrections.LAB_TEST_TABLE).select(*labs.columns)
     assert_same_rows(merged, "odd", corrections.CURRENT_LAB_TESTS_SQL)
