@@ -13,8 +13,12 @@ from starloom.operators.lookup import DEFAULT_BROADCAST_ROWS, lookup_key
 from starloom.plans import hospital
 from starloom.plans.jobs import fresh_warehouse, stored
 from starloom.plans.loads import load_dimensions, load_facts
+from starloom.plans.calendar import load_calendar
 from starloom.plans.reference_sql import (
+    CALENDAR_SQL,
     DEPARTMENT_DIMENSION_SQL,
+    INVOICE_LINE_FACT_ROWS_SQL,
+    PAYER_DIMENSION_SQL,
     SERVICE_DIMENSION_SQL,
     TREATMENT_STAY_FACT_ROWS_SQL,
 )
@@ -114,3 +118,43 @@ def approx_service_price_quantiles(spark: SparkSession, source_dir: str) -> Data
     ).select(
         "service_type_name", "n_priced", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
     )
+
+
+# Reference statement (DuckDB) for billed lines and amounts per payer and month.
+BILLING_BY_PAYER_MONTH_SQL = f"""
+SELECT f.payer_id, p.payer_name, c.year AS order_year, c.month AS order_month, count(*) AS n_lines,
+       CAST(sum(CAST(round(f.line_total * 100) AS BIGINT)) AS BIGINT) AS line_total_cents
+FROM ({INVOICE_LINE_FACT_ROWS_SQL}) f
+LEFT JOIN ({PAYER_DIMENSION_SQL}) p ON p.payer_id = f.payer_id
+LEFT JOIN ({CALENDAR_SQL}) c ON c.date_id = f.order_date_id
+GROUP BY 1, 2, 3, 4
+"""
+
+
+def billing_by_payer_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billed lines and line totals (in cents) per payer and calendar month of the order.
+
+    Loads the calendar, the invoice line star and its fact, then reads the stored
+    fact with its payer and calendar members. The calendar has a fixed size
+    (one row per day of 1900-2036), so it is broadcast; the payer dimension is
+    left to the planner's size check.
+    """
+    wh = fresh_warehouse(spark, "billing_by_payer_month")
+    sources = SourceCatalog(source_dir)
+    spec = hospital.INVOICE_LINE
+    load_calendar(spark, wh)
+    load_dimensions(spark, sources, wh, sorted({c.dimension for c in spec.lookups}))
+    load_facts(spark, sources, wh, [spec.name])
+    lines = stored(spark, wh, spec.name).select("payer_id", "order_date_id", "line_total")
+    payers = stored(spark, wh, "dim_payer").select("payer_id", "payer_name")
+    days = stored(spark, wh, "dim_date").select(
+        F.col("date_id").alias("order_date_id"), F.col("year").alias("order_year"), F.col("month").alias("order_month")
+    )
+    dated = lines.join(F.broadcast(days), "order_date_id", "left")
+    totals = dated.groupBy("payer_id", "order_year", "order_month").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(F.round(F.col("line_total") * 100).cast("bigint")).alias("line_total_cents"),
+    )
+    return totals.join(payers, "payer_id", "left").select(
+        "payer_id", "payer_name", "order_year", "order_month", "n_lines", "line_total_cents"
+    )

@@ -55,3 +55,8 @@ def test_approx_quantiles_within_rank_error(spark, dataset):
             hi = sum(1 for p in prices if p <= v)
             target = q * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_billing_by_payer_month(spark):
+    df = analytics.billing_by_payer_month(spark, data_dir("odd"))
+    assert_same_rows(df, "odd", analytics.BILLING_BY_PAYER_MONTH_SQL)
