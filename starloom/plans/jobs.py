@@ -8,6 +8,8 @@ reader of the warehouse sees.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import hospital
@@ -258,3 +260,13 @@ def warehouse_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark, "rerun_warehouse_load")
     load_warehouse(spark, sources, wh)
     return load_warehouse(spark, sources, wh)
+
+
+def warehouse_in_database(spark: SparkSession, source_dir: str, url: str | None = None) -> DataFrame:
+    """The whole warehouse load into database tables over JDBC; rows appended per table.
+
+    Without ``url`` an embedded in-memory Derby database of this process is used;
+    on a cluster pass the URL of the shared warehouse database.
+    """
+    url = url or f"jdbc:derby:memory:starloom_{uuid.uuid4().hex[:12]};create=true"
+    return load_warehouse(spark, SourceCatalog(source_dir), Warehouse(url, kind="jdbc"))

@@ -37,3 +37,10 @@ def test_dimension_load_into_database_tables(spark):
     assert load_dimension(spark, source, hospital.DEPARTMENT, db) == 0
     stored = db.read(spark, "dim_department").select(*hospital.DEPARTMENT.output_columns)
     assert_same_rows(stored, "odd", ref.DEPARTMENT_DIMENSION_SQL)
+
+
+def test_whole_load_into_database_tables(spark):
+    from starloom.plans import jobs
+    from starloom.plans.loads import WAREHOUSE_LOAD_SQL
+
+    assert_same_rows(jobs.warehouse_in_database(spark, data_dir("sf0.001")), "sf0.001", WAREHOUSE_LOAD_SQL)
