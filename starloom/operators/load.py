@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.functions.stamps import date_id, minute_time, stamp_date, stamp_time, time_id
 from starloom.operators.keys import SINGLE_TASK_ROWS, number_in_one_task, number_rows, number_scanned_rows
@@ -50,6 +51,45 @@ def dimension_members(source: DataFrame, spec: DimensionSpec) -> DataFrame:
     return members.select(*spec.columns)
 
 
+def fusable(spec: DimensionSpec, source: DataFrame) -> bool:
+    """Whether a dimension is one text column with no attributes (and at most one explode)."""
+    if spec.attributes or len(spec.key) != 1 or len(spec.explode) > 1:
+        return False
+    path = spec.source_paths()[0]
+    dtype = source.schema[path.split(".")[0]].dataType
+    if spec.explode:
+        dtype = dtype.elementType[path.split(".", 1)[1]].dataType
+    return isinstance(dtype, T.StringType)
+
+
+def _tagged_element(name: str, leaf: str):
+    def tag(e):
+        return F.struct(F.lit(name).alias("dimension"), e[leaf].alias("value"))
+    return tag
+
+
+def fused_members(source: DataFrame, specs: list[DimensionSpec]) -> DataFrame:
+    """Distinct ``(dimension, value)`` members of several one-column dimensions in one pass.
+
+    Every source row yields one tagged value per dimension (one per element for
+    dimensions over an array), all through a single generator, and one
+    ``distinct`` combines them partially before its shuffle. Null values are
+    members; a null or empty array yields nothing, a null element a null value.
+    """
+    parts = []
+    for spec in specs:
+        path = spec.source_paths()[0]
+        if spec.explode:
+            array, leaf = path.split(".", 1)
+            atype = source.schema[array].dataType
+            elements = F.coalesce(F.col(array), F.array().cast(atype))
+            parts.append(F.transform(elements, _tagged_element(spec.name, leaf)))
+        else:
+            parts.append(F.array(F.struct(F.lit(spec.name).alias("dimension"), F.col(path).alias("value"))))
+    pairs = source.select(F.explode(F.concat(*parts)).alias("m"))
+    return pairs.select("m.dimension", "m.value").distinct()
+
+
 def new_members(members: DataFrame, stored: DataFrame | None, spec: DimensionSpec) -> DataFrame:
     """Members whose natural key the stored table lacks (null equal to null)."""
     if stored is None:
@@ -58,16 +98,23 @@ def new_members(members: DataFrame, stored: DataFrame | None, spec: DimensionSpe
 
 
 def load_dimension(
-    spark: SparkSession, source: DataFrame, spec: DimensionSpec, warehouse: Warehouse
+    spark: SparkSession,
+    source: DataFrame,
+    spec: DimensionSpec,
+    warehouse: Warehouse,
+    members: DataFrame | None = None,
 ) -> int:
     """Append members not stored yet, ids continuing in key order; return rows appended.
 
     Stored members are never rewritten or repeated, even when their attributes
-    changed in the source.
+    changed in the source. ``members`` passes members computed beforehand (for
+    instance by :func:`fused_members`) instead of deriving them from ``source``.
     """
     stored = warehouse.read(spark, spec.name)
     start = _max_id(stored, spec.id_column) + 1
-    fresh = new_members(dimension_members(source, spec), stored, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    if members is None:
+        members = dimension_members(source, spec)
+    fresh = new_members(members, stored, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = fresh.count()
         if n == 0 and stored is not None:
