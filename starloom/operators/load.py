@@ -1,10 +1,13 @@
 """Incremental loads: extracted dimensions and facts appended to the warehouse.
 
 Dimensions append members whose natural key is not stored yet (null-safe anti
-join on the key only), numbered from the stored maximum id + 1 in key order.
-Facts append the multiset difference between the rows a full load defines and
-the rows stored, compared without the row id, so legitimate identical rows are
-kept and a rerun or a resumed run appends exactly what is missing.
+join on the key only), numbered from the stored maximum id + 1 in key order:
+in one sorted task when a count shows at most ``SINGLE_TASK_ROWS`` new members,
+otherwise by a range sort over a checkpoint. Facts append the multiset
+difference between the rows a full load defines and the rows stored, compared
+without the row id, so legitimate identical rows are kept and a rerun or a
+resumed run appends exactly what is missing; a first load into an empty fact
+numbers its rows where they are read and writes in one pass.
 """
 
 from __future__ import annotations
