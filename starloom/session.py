@@ -14,7 +14,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Checkpoints cut lineage so a lost executor never forces a long recomputation
     and sampled partitionings are read back identically. The folder must be on
-    storage every executor sees; the job refuses to run without one.
+    storage every executor sees. Only when the session names none, a
+    ``_checkpoints`` folder under the job warehouse root (itself under the
+    cluster's table location) is used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,7 +24,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        conf = f"{job_warehouse_root(spark)}/_checkpoints"
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
 
