@@ -41,3 +41,27 @@ def test_every_match_policy_repeats_orders_per_member(spark):
     df = jobs.service_order_fact_every_match(spark, data_dir("odd"))
     assert_same_rows(df, "odd", ref.SERVICE_ORDER_EVERY_MATCH_ROWS_SQL, [c.name for c in spec.columns])
     assert_dense_ids(df, spec.id_column)
+
+
+@pytest.mark.parametrize("name", ["fact_lab_test", "fact_treatment_stay"])
+def test_scan_numbering_over_many_splits(spark, name):
+    import os
+    import tempfile
+
+    from starloom.plans.jobs import fresh_warehouse
+    from starloom.plans.loads import load_dimensions, load_facts
+    from starloom.sources.documents import SourceCatalog
+
+    spec = hospital.FACTS[name]
+    root = tempfile.mkdtemp(prefix="starloom-splits-")
+    original = SourceCatalog(data_dir("odd"))
+    for collection in {spec.source}:
+        original.read(spark, collection).repartition(7).write.parquet(os.path.join(root, collection))
+    split = SourceCatalog(root, suffix="")
+    wh = fresh_warehouse(spark, "splits")
+    load_dimensions(spark, original, wh, sorted({c.dimension for c in spec.lookups}))
+    assert split.read(spark, spec.source).rdd.getNumPartitions() >= 7
+    load_facts(spark, split, wh, [spec.name])
+    df = wh.read(spark, spec.name)
+    assert_same_rows(df, "odd", JOBS[name][1], [c.name for c in spec.columns])
+    assert_dense_ids(df, spec.id_column)
