@@ -52,6 +52,13 @@ class DimensionSpec:
             out.append(f"{arrays[head]}.{rest}" if rest and head in arrays else self.source_path(c))
         return out
 
+    def to_json(self) -> str:
+        return json.dumps({
+            "name": self.name, "source": self.source, "columns": list(self.columns), "key": list(self.key),
+            "id_column": self.id_column, "paths": self.paths, "explode": [list(x) for x in self.explode],
+            "description": self.description,
+        })
+
     @staticmethod
     def from_json(text: str) -> DimensionSpec:
         d = json.loads(text)
@@ -102,6 +109,30 @@ class FactSpec:
     def lookups(self) -> tuple[FactColumn, ...]:
         return tuple(c for c in self.columns if c.kind == LOOKUP)
 
+    def to_json(self) -> str:
+        return json.dumps({
+            "name": self.name, "source": self.source, "id_column": self.id_column,
+            "explode": list(self.explode) if self.explode else None, "description": self.description,
+            "columns": [
+                {"name": c.name, "kind": c.kind, "source": c.source, "dimension": c.dimension,
+                 "dim_column": c.dim_column, "unique": c.unique}
+                for c in self.columns
+            ],
+        })
+
+    @staticmethod
+    def from_json(text: str) -> FactSpec:
+        d = json.loads(text)
+        return FactSpec(
+            name=d["name"], source=d["source"], id_column=d["id_column"],
+            explode=tuple(d["explode"]) if d.get("explode") else None, description=d.get("description", ""),
+            columns=tuple(
+                FactColumn(c["name"], c["kind"], c["source"], c.get("dimension"), c.get("dim_column"),
+                           c.get("unique", True))
+                for c in d["columns"]
+            ),
+        )
+
     def source_paths(self) -> list[str]:
         """Dotted source paths the fact reads (exploded fields under the array's name)."""
         paths: list[str] = []
