@@ -253,24 +253,33 @@ def dimension_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- duplicate documents ----------------------------------------------------------------
 def duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per collection: rows, distinct and repeated document ids, and surplus identical rows."""
+    """Per collection: rows, distinct and repeated document ids, and surplus identical rows.
+
+    One scan per collection: whole rows are grouped with their copy counts
+    (identical copies combine before the shuffle), and that smaller result is
+    grouped again per document id.
+    """
     sources = SourceCatalog(source_dir)
     frames = []
     for name in hospital.COLLECTION_NAMES:
         df = sources.read(spark, name)
-        per_id = df.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).agg(
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        per_doc = copies.groupBy("doc_id").agg(
+            F.sum("_copies").alias("n"), F.count(F.lit(1)).alias("versions")
+        )
+        stats = per_doc.agg(
             F.sum("n").alias("n_rows"),
             F.count(F.lit(1)).alias("distinct_doc_ids"),
             F.count(F.when(F.col("n") > 1, 1)).alias("repeated_doc_ids"),
+            F.sum("versions").alias("distinct_rows"),
         )
-        per_id = per_id.withColumn("table_name", F.lit(name))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows")).withColumn("table_name", F.lit(name))
-        frames.append(per_id.join(distinct_rows, "table_name").select(
-            "table_name",
-            F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+        n_rows = F.coalesce(F.col("n_rows"), F.lit(0))
+        frames.append(stats.select(
+            F.lit(name).alias("table_name"),
+            n_rows.cast("bigint").alias("n_rows"),
             F.col("distinct_doc_ids").cast("bigint"),
             F.col("repeated_doc_ids").cast("bigint"),
-            (F.coalesce(F.col("n_rows"), F.lit(0)) - F.col("distinct_rows")).cast("bigint").alias("surplus_identical_rows"),
+            (n_rows - F.coalesce(F.col("distinct_rows"), F.lit(0))).cast("bigint").alias("surplus_identical_rows"),
         ))
     return _union(frames)
 
