@@ -54,43 +54,75 @@ def dimension_members(source: DataFrame, spec: DimensionSpec) -> DataFrame:
     return members.select(*spec.columns)
 
 
+def _path_type(schema: T.StructType, path: str) -> T.DataType:
+    head, _, rest = path.partition(".")
+    dtype = schema[head].dataType
+    if rest:
+        dtype = dtype.elementType[rest].dataType if isinstance(dtype, T.ArrayType) else dtype[rest].dataType
+    return dtype
+
+
 def fusable(spec: DimensionSpec, source: DataFrame) -> bool:
-    """Whether a dimension is one text column with no attributes (and at most one explode)."""
-    if spec.attributes or len(spec.key) != 1 or len(spec.explode) > 1:
+    """Whether every column of a dimension is text (and it explodes at most one array).
+
+    Text attribute tuples compare like arrays of text, element by element with
+    nulls lowest, so such dimensions can share one aggregation.
+    """
+    if len(spec.explode) > 1:
         return False
-    path = spec.source_paths()[0]
-    dtype = source.schema[path.split(".")[0]].dataType
-    if spec.explode:
-        dtype = dtype.elementType[path.split(".", 1)[1]].dataType
-    return isinstance(dtype, T.StringType)
+    return all(isinstance(_path_type(source.schema, p), T.StringType) for p in spec.source_paths())
+
+
+_TEXT_ARRAY = T.ArrayType(T.StringType())
 
 
-def _tagged_element(name: str, leaf: str):
+def _member_struct(spec: DimensionSpec, value):
+    """(dimension, key texts, attribute texts) of one source row or array element."""
+    def cols(names):
+        if not names:
+            return F.array().cast(_TEXT_ARRAY)
+        return F.array(*[value(spec.source_path(c)) for c in names])
+    return F.struct(F.lit(spec.name).alias("dimension"), cols(spec.key).alias("key"), cols(spec.attributes).alias("attrs"))
+
+
+def _element_members(spec: DimensionSpec, alias: str):
     def tag(e):
-        return F.struct(F.lit(name).alias("dimension"), e[leaf].alias("value"))
+        def value(path):
+            head, _, leaf = path.partition(".")
+            return e[leaf] if head == alias and leaf else F.col(path)
+        return _member_struct(spec, value)
     return tag
 
 
 def fused_members(source: DataFrame, specs: list[DimensionSpec]) -> DataFrame:
-    """Distinct ``(dimension, value)`` members of several one-column dimensions in one pass.
-
-    Every source row yields one tagged value per dimension (one per element for
-    dimensions over an array), all through a single generator, and one
-    ``distinct`` combines them partially before its shuffle. Null values are
-    members; a null or empty array yields nothing, a null element a null value.
+    """Members of several text dimensions of one source, from one pass and one aggregation.
+
+    Every source row yields one ``(dimension, key, attrs)`` value per dimension
+    (one per element for dimensions over an array), all through a single
+    generator. Grouping by dimension and key with ``min(attrs)`` keeps each
+    key's smallest attribute tuple and combines partially before the shuffle.
+    Null values are members; a null or empty array yields nothing, a null
+    element null values.
     """
     parts = []
     for spec in specs:
-        path = spec.source_paths()[0]
         if spec.explode:
-            array, leaf = path.split(".", 1)
+            array, alias = spec.explode[0]
             atype = source.schema[array].dataType
             elements = F.coalesce(F.col(array), F.array().cast(atype))
-            parts.append(F.transform(elements, _tagged_element(spec.name, leaf)))
+            parts.append(F.transform(elements, _element_members(spec, alias)))
         else:
-            parts.append(F.array(F.struct(F.lit(spec.name).alias("dimension"), F.col(path).alias("value"))))
-    pairs = source.select(F.explode(F.concat(*parts)).alias("m"))
-    return pairs.select("m.dimension", "m.value").distinct()
+            parts.append(F.array(_member_struct(spec, F.col)))
+    tagged = source.select(F.explode(F.concat(*parts)).alias("m")).select("m.*")
+    return tagged.groupBy("dimension", "key").agg(F.min("attrs").alias("attrs"))
+
+
+def members_of(fused: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """One dimension's members, in its column order, out of :func:`fused_members`."""
+    mine = fused.where(F.col("dimension") == spec.name)
+    cols = {k: F.col("key")[i] for i, k in enumerate(spec.key)}
+    cols.update({a: F.col("attrs")[i] for i, a in enumerate(spec.attributes)})
+    return mine.select(*[cols[c].alias(c) for c in spec.columns])
 
 
 def new_members(members: DataFrame, stored: DataFrame | None, spec: DimensionSpec) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each source collection is scanned once per run with its declared schema, pruned
 to the columns and nested fields its dimensions use, and kept (memory, then
-disk) while those dimensions load. Its one-column dimensions without
-attributes share a single pass that yields all their members at once. Facts load only after every dimension is stored, against the
+disk) while those dimensions load. Its dimensions whose columns are all text
+share a single pass and aggregation that yields all their members at once. Facts load only after every dimension is stored, against the
 dimensions opened fresh from the warehouse.
 """
 
@@ -14,9 +14,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starloom.operators.load import fused_members, fusable, load_dimension, load_fact
+from starloom.operators.load import fusable, fused_members, load_dimension, load_fact, members_of
 from starloom.operators.lookup import DEFAULT_BROADCAST_ROWS
 from starloom.plans import hospital
 from starloom.plans.calendar import load_calendar, load_clock
@@ -58,17 +57,17 @@ def load_dimensions(
     for source_name, group in by_source.items():
         paths = list(dict.fromkeys(p for spec in group for p in spec.source_paths()))
         df = sources.read(spark, source_name, paths)
-        one_column = [s for s in group if fusable(s, df)]
-        passes = len(group) - len(one_column) + (1 if one_column else 0)
+        text_only = [s for s in group if fusable(s, df)]
+        passes = len(group) - len(text_only) + (1 if text_only else 0)
         if passes > 1:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             kept.append(df)
         shared[source_name] = df
-        if one_column:
-            fused = fused_members(df, one_column).persist(StorageLevel.MEMORY_AND_DISK)
+        if text_only:
+            fused = fused_members(df, text_only).persist(StorageLevel.MEMORY_AND_DISK)
             kept.append(fused)
-            for s in one_column:
-                members[s.name] = fused.where(F.col("dimension") == s.name).select(F.col("value").alias(s.key[0]))
+            for s in text_only:
+                members[s.name] = members_of(fused, s)
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             futures = {
