@@ -62,13 +62,15 @@ def _path_type(schema: T.StructType, path: str) -> T.DataType:
     return dtype
 
 
-def fusable(spec: DimensionSpec, source: DataFrame) -> bool:
-    """Whether every column of a dimension is text (and it explodes at most one array).
+def fusable(spec: DimensionSpec, source: DataFrame, with_attributes: bool = False) -> bool:
+    """Whether a dimension can share :func:`fused_members`: text columns, at most one explode.
 
     Text attribute tuples compare like arrays of text, element by element with
-    nulls lowest, so such dimensions can share one aggregation.
+    nulls lowest, so dimensions with text attributes can share the aggregation
+    when ``with_attributes`` is set; otherwise only one-column dimensions (a
+    plain ``distinct``) qualify.
     """
-    if len(spec.explode) > 1:
+    if len(spec.explode) > 1 or (spec.attributes and not with_attributes):
         return False
     return all(isinstance(_path_type(source.schema, p), T.StringType) for p in spec.source_paths())
 
@@ -114,7 +116,12 @@ def fused_members(source: DataFrame, specs: list[DimensionSpec]) -> DataFrame:
         else:
             parts.append(F.array(_member_struct(spec, F.col)))
     tagged = source.select(F.explode(F.concat(*parts)).alias("m")).select("m.*")
-    return tagged.groupBy("dimension", "key").agg(F.min("attrs").alias("attrs"))
+    # Distinct tuples first: a hash aggregation with no buffers, partial before
+    # its shuffle; the sort-based min then only sees distinct tuples per key.
+    distinct = tagged.distinct()
+    if not any(spec.attributes for spec in specs):
+        return distinct
+    return distinct.groupBy("dimension", "key").agg(F.min("attrs").alias("attrs"))
 
 
 def members_of(fused: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -2,8 +2,10 @@
 
 Each source collection is scanned once per run with its declared schema, pruned
 to the columns and nested fields its dimensions use, and kept (memory, then
-disk) while those dimensions load. Its dimensions whose columns are all text
-share a single pass and aggregation that yields all their members at once. Facts load only after every dimension is stored, against the
+disk) only when it is read more than once. Its dimensions whose columns are all
+text share a single pass and aggregation that yields all their members at once,
+so most sources are read once and never cached; only dimensions with other
+column types (patients) aggregate on their own. Facts load only after every dimension is stored, against the
 dimensions opened fresh from the warehouse.
 """
 
@@ -57,7 +59,7 @@ def load_dimensions(
     for source_name, group in by_source.items():
         paths = list(dict.fromkeys(p for spec in group for p in spec.source_paths()))
         df = sources.read(spark, source_name, paths)
-        text_only = [s for s in group if fusable(s, df)]
+        text_only = [s for s in group if fusable(s, df, with_attributes=True)]
         passes = len(group) - len(text_only) + (1 if text_only else 0)
         if passes > 1:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
