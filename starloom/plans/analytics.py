@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.stamps import date_id, stamp_date, stamp_time, time_id
 from starloom.operators.keys import number_rows
 from starloom.operators.load import dimension_members
 from starloom.operators.lookup import DEFAULT_BROADCAST_ROWS, lookup_key
@@ -16,6 +17,8 @@ from starloom.plans.loads import load_dimensions, load_facts
 from starloom.plans.calendar import load_calendar
 from starloom.plans.reference_sql import (
     CALENDAR_SQL,
+    sql_date_id,
+    sql_time_id,
     DEPARTMENT_DIMENSION_SQL,
     INVOICE_LINE_FACT_ROWS_SQL,
     PAYER_DIMENSION_SQL,
@@ -158,3 +161,44 @@ def billing_by_payer_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return totals.join(payers, "payer_id", "left").select(
         "payer_id", "payer_name", "order_year", "order_month", "n_lines", "line_total_cents"
     )
+
+
+def _stamp_seconds(stamp: str):
+    """Seconds since 1900-01-01 00:00:00 of a 14-digit stamp, by the calendar and clock rules."""
+    return date_id(stamp_date(stamp)) * 86400 + time_id(stamp_time(stamp))
+
+
+def service_turnaround(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes from order to result per service type.
+
+    A service order is timed when both its order and result stamps resolve to a
+    calendar day and a time of day; elapsed time is measured on those ids, so it
+    does not depend on any time zone. Per service type: orders, timed orders,
+    average and longest minutes, and results stamped before their order.
+    """
+    orders = SourceCatalog(source_dir).read(spark, "service_orders", ["service_type_name", "ordered_at", "resulted_at"])
+    elapsed = _stamp_seconds("resulted_at") - _stamp_seconds("ordered_at")
+    timed = orders.select("service_type_name", elapsed.alias("seconds"))
+    return timed.groupBy("service_type_name").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count("seconds").alias("n_timed"),
+        (F.avg("seconds") / 60).alias("avg_minutes"),
+        (F.max("seconds") / 60).alias("max_minutes"),
+        F.count(F.when(F.col("seconds") < 0, 1)).alias("n_result_before_order"),
+    )
+
+
+def _sql_stamp_seconds(stamp: str) -> str:
+    return (f"({sql_date_id(f'substring({stamp}, 1, 8)')} * 86400 + "
+            f"{sql_time_id(f'substring({stamp}, 9, 6)')})")
+
+
+# Reference statement (DuckDB) for turnaround per service type.
+SERVICE_TURNAROUND_SQL = f"""
+SELECT service_type_name, count(*) AS n_orders, count(seconds) AS n_timed,
+       avg(seconds) / 60 AS avg_minutes, max(seconds) / 60 AS max_minutes,
+       count(*) FILTER (WHERE seconds < 0) AS n_result_before_order
+FROM (SELECT service_type_name, {_sql_stamp_seconds('resulted_at')} - {_sql_stamp_seconds('ordered_at')} AS seconds
+      FROM service_orders)
+GROUP BY 1
+"""

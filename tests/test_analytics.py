@@ -60,3 +60,9 @@ def test_approx_quantiles_within_rank_error(spark, dataset):
 def test_billing_by_payer_month(spark):
     df = analytics.billing_by_payer_month(spark, data_dir("odd"))
     assert_same_rows(df, "odd", analytics.BILLING_BY_PAYER_MONTH_SQL)
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+def test_service_turnaround(spark, dataset):
+    df = analytics.service_turnaround(spark, data_dir(dataset))
+    assert_same_rows(df, dataset, analytics.SERVICE_TURNAROUND_SQL)
