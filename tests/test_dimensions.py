@@ -63,3 +63,19 @@ def test_large_member_sets_take_the_distributed_numbering(spark, monkeypatch):
     monkeypatch.setattr(load, "SINGLE_TASK_ROWS", 0)
     job, sql = JOBS["dim_patient"]
     assert_same_rows(job(spark, data_dir("odd")), "odd", sql)
+
+
+@pytest.mark.parametrize("source", sorted({s.source for s in hospital.DIMENSIONS.values()}))
+def test_fused_members_equal_one_aggregation_per_dimension(spark, source):
+    from starloom.operators.load import dimension_members, fusable, fused_members, members_of
+    from starloom.sources.documents import SourceCatalog
+
+    df = SourceCatalog(data_dir("odd")).read(spark, source)
+    specs = [s for s in hospital.DIMENSIONS.values() if s.source == source and fusable(s, df, with_attributes=True)]
+    if not specs:
+        pytest.skip("no text dimension")
+    fused = fused_members(df, specs)
+    for spec in specs:
+        one = sorted(map(tuple, dimension_members(df, spec).collect()), key=str)
+        shared = sorted(map(tuple, members_of(fused, spec).collect()), key=str)
+        assert shared == one, spec.name
