@@ -433,3 +433,33 @@ DIMENSION_CONFLICTS_SQL = _conflict_sql()
 DUPLICATE_DOCUMENTS_SQL = _duplicate_sql()
 # Late synchronisation per collection.
 LATE_SYNC_SQL = _late_sync_sql()
+
+
+# -- orders without a treatment record ---------------------------------------------------
+def orders_without_treatment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per facility and order month: service orders, and those whose patient code has no treatment record.
+
+    Treatment patient codes are reduced to distinct values (combined before the
+    shuffle) and joined to the orders; a null code never matches. The month is
+    characters 1-6 of the order stamp.
+    """
+    sources = SourceCatalog(source_dir)
+    orders = sources.read(spark, "service_orders", ["facility_name", "patient_code", "ordered_at"])
+    known = (sources.read(spark, "treatments", ["patient_code"]).where(F.col("patient_code").isNotNull())
+             .distinct().withColumn("_treated", F.lit(True)))
+    joined = orders.join(known, "patient_code", "left")
+    return joined.groupBy("facility_name", F.substring("ordered_at", 1, 6).alias("order_month")).agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count(F.when(F.col("_treated").isNull(), 1)).alias("n_without_treatment"),
+    )
+
+
+# Reference statement (DuckDB) for orders without a treatment record.
+ORDERS_WITHOUT_TREATMENT_SQL = """
+SELECT o.facility_name, substring(o.ordered_at, 1, 6) AS order_month, count(*) AS n_orders,
+       count(*) FILTER (WHERE t.patient_code IS NULL) AS n_without_treatment
+FROM service_orders o
+LEFT JOIN (SELECT DISTINCT patient_code FROM treatments WHERE patient_code IS NOT NULL) t
+  ON t.patient_code = o.patient_code
+GROUP BY 1, 2
+"""

@@ -13,6 +13,7 @@ CHEAP = {
     "dimension_conflicts": (reports.dimension_conflicts, reports.DIMENSION_CONFLICTS_SQL),
     "duplicate_documents": (reports.duplicate_documents, reports.DUPLICATE_DOCUMENTS_SQL),
     "late_sync": (reports.late_sync, reports.LATE_SYNC_SQL),
+    "orders_without_treatment": (reports.orders_without_treatment, reports.ORDERS_WITHOUT_TREATMENT_SQL),
 }
 
 
