@@ -463,3 +463,36 @@ LEFT JOIN (SELECT DISTINCT patient_code FROM treatments WHERE patient_code IS NO
   ON t.patient_code = o.patient_code
 GROUP BY 1, 2
 """
+
+
+# -- patient attribute drift ---------------------------------------------------------------
+def patient_attribute_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per patient attribute: patient codes, and codes whose records carry two or more values.
+
+    Null is one value and one code. One scan: a generator emits an
+    ``(attribute, code, value as text)`` tuple per attribute, distinct tuples
+    combine before the shuffle, and a second count per (attribute, code) finds
+    the drifting codes. It shows what the patient dimension's smallest-tuple
+    rule settles silently, attribute by attribute.
+    """
+    spec = hospital.PATIENT
+    treatments = SourceCatalog(source_dir).read(spark, "treatments", list(spec.columns))
+    code = spec.key[0]
+    tagged = F.explode(F.array(*[
+        F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value")) for a in spec.attributes
+    ])).alias("t")
+    values = treatments.select(F.col(code).alias("code"), tagged).select("t.attribute", "code", "t.value").distinct()
+    per_code = values.groupBy("attribute", "code").agg(F.count(F.lit(1)).alias("values"))
+    return per_code.groupBy("attribute").agg(
+        F.count(F.lit(1)).alias("n_patients"),
+        F.count(F.when(F.col("values") >= 2, 1)).alias("drifting_patients"),
+    )
+
+
+# Reference statement (DuckDB) for patient attribute drift.
+PATIENT_ATTRIBUTE_DRIFT_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS attribute, count(*) AS n_patients, count(*) FILTER (WHERE n >= 2) AS drifting_patients "
+    f"FROM (SELECT patient_code, count(*) AS n FROM (SELECT DISTINCT patient_code, CAST({a} AS VARCHAR) AS v "
+    f"FROM treatments) GROUP BY patient_code)"
+    for a in hospital.PATIENT.attributes
+)

@@ -14,6 +14,7 @@ CHEAP = {
     "duplicate_documents": (reports.duplicate_documents, reports.DUPLICATE_DOCUMENTS_SQL),
     "late_sync": (reports.late_sync, reports.LATE_SYNC_SQL),
     "orders_without_treatment": (reports.orders_without_treatment, reports.ORDERS_WITHOUT_TREATMENT_SQL),
+    "patient_attribute_drift": (reports.patient_attribute_drift, reports.PATIENT_ATTRIBUTE_DRIFT_SQL),
 }
 
 
