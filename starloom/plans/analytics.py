@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.stamps import date_id, stamp_date, stamp_time, time_id
-from starloom.operators.keys import number_rows
+from starloom.operators.keys import SINGLE_TASK_ROWS, number_in_one_task, number_rows
 from starloom.operators.load import dimension_members
 from starloom.operators.lookup import DEFAULT_BROADCAST_ROWS, lookup_key
 from starloom.plans import hospital
@@ -61,12 +61,16 @@ def billing_by_service_year(spark: SparkSession, source_dir: str) -> DataFrame:
     totals are exact integers.
     """
     sources = SourceCatalog(source_dir)
-    members = dimension_members(sources.read(spark, "services"), hospital.SERVICE)
-    services = number_rows(members, "service_id", order_by=["service_name"])
-    lines = sources.read(spark, "invoice_lines")
+    members = dimension_members(sources.read(spark, "services", hospital.SERVICE.source_paths()), hospital.SERVICE)
+    n = members.count()
+    if n <= SINGLE_TASK_ROWS:
+        services = number_in_one_task(members, "service_id", ["service_name"])
+    else:
+        services = number_rows(members, "service_id", order_by=["service_name"]).rows
+    lines = sources.read(spark, "invoice_lines", ["service_name", "ordered_at", "amount"])
     resolved = lookup_key(
-        lines, "service_name", services.rows, "service_name", "service_id", "service_id",
-        broadcast=services.count <= DEFAULT_BROADCAST_ROWS,
+        lines, "service_name", services, "service_name", "service_id", "service_id",
+        broadcast=n <= DEFAULT_BROADCAST_ROWS,
     )
     return resolved.groupBy("service_id", F.substring("ordered_at", 1, 4).alias("order_year")).agg(
         F.count(F.lit(1)).alias("n_lines"),
