@@ -24,12 +24,11 @@ from starloom.llm.corpus import stored, table, text_or_empty
 INSULTS = ("clown", "disgusting", "dumb", "garbage", "idiot", "imbecile", "loser", "moron", "pathetic", "retard", "scum", "stupid", "trash", "vermin", "worthless")
 #: Texts with a score of at least this count as toxic.
 THRESHOLD = 0.3
-#: Labelled texts used for training, patterns taken from them, and texts a pattern must occur in.
+#: Labelled texts used for training, and patterns taken from them.
 SAMPLE_TEXTS = 20_000
 MOST_PATTERNS = 2_000
-LEAST_TEXTS = 3
-#: How much likelier a pattern must be in toxic texts than in all.
-LEAST_LIFT = 3.0
+#: Least log-likelihood ratio (G) of a pattern's lean towards toxic texts; chance reaches it once in 30,000 patterns.
+LEAST_LEAN = 16.0
 #: Lengths of the word beginnings that serve as patterns.
 BEGINNINGS = (4, 5)
 _WORD = re.compile(r"\w+")
@@ -61,7 +60,9 @@ def posterior_labels(votes: np.ndarray, annotated: np.ndarray, rounds: int = 25)
     A voter's rates in toxic and clean texts are its accuracy. Voters that tend to
     speak in the same texts share one vote's weight by their correlation.
     """
-    together = np.nan_to_num(np.corrcoef(votes, rowvar=False)) if votes.shape[1] > 1 else np.ones((1, 1))
+    centred = votes - votes.mean(axis=0)
+    spread = np.maximum(np.sqrt((centred**2).sum(axis=0)), 1e-9)
+    together = centred.T @ centred / np.outer(spread, spread)
     weight = 1 / np.maximum(1, np.clip(together, 0, 1).sum(axis=0))
     belief = np.clip(annotated.astype(float), 0.05, 0.95)
     for _ in range(rounds):
@@ -75,7 +76,7 @@ def posterior_labels(votes: np.ndarray, annotated: np.ndarray, rounds: int = 25)
     return belief
 
 
-def fit_linear(features: np.ndarray, targets: np.ndarray, steps: int = 400, rate: float = 0.5, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+def fit_linear(features: np.ndarray, targets: np.ndarray, steps: int = 600, rate: float = 0.5, decay: float = 1e-5) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic classifier for soft targets, by gradient descent with per-weight rates."""
     weights, bias = np.zeros(features.shape[1]), 0.0
     seen, seen_bias = np.full(features.shape[1], 1e-8), 1e-8
@@ -91,19 +92,24 @@ def fit_linear(features: np.ndarray, targets: np.ndarray, steps: int = 400, rate
 def train(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> tuple[dict[str, float], float]:
     """Pattern weights and bias from ``labels`` (doc_id, toxic) over at most ``sample_texts`` texts.
 
-    Repeated labels of a text count as toxic if one does. Without labels the
-    lexicon alone decides.
+    Repeated labels of a text count as toxic if one does. Unless there are
+    labels of both kinds the lexicon alone decides.
     """
     sample = stored(_training_patterns(docs, labels, sample_texts), "toxicity-sample")
     size, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if not toxic:
+    if not toxic or toxic == size:
         return dict.fromkeys(INSULTS, 2.0), -3.0
+    rate, texts, hits = toxic / size, F.col("texts"), F.col("toxic")
+    misses = texts - hits
+    surprise = hits * F.log(hits / (texts * rate)) + F.when(misses > 0, misses * F.log(misses / (texts * (1 - rate)))).otherwise(0.0)
     leaning = (
         sample.select("toxic", F.explode("patterns").alias("pattern"))
         .groupBy("pattern")
         .agg(F.count(F.lit(1)).alias("texts"), F.sum("toxic").alias("toxic"))
-        .where((F.col("texts") >= LEAST_TEXTS) & (F.col("toxic") / F.col("texts") >= min(0.5, LEAST_LIFT * toxic / size)))
-        .orderBy(F.desc("toxic"), "texts", "pattern")
+        .where(hits > texts * rate)
+        .withColumn("lean", 2 * surprise)
+        .where(F.col("lean") >= LEAST_LEAN)
+        .orderBy(F.desc("lean"), "pattern")
         .limit(MOST_PATTERNS)
     )
     names = sorted({row["pattern"] for row in leaning.collect()} | set(INSULTS))
