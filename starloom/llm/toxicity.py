@@ -25,19 +25,19 @@ INSULTS = ("clown", "disgusting", "dumb", "garbage", "idiot", "imbecile", "loser
 #: Texts with a score of at least this count as toxic.
 THRESHOLD = 0.3
 #: Labelled texts used for training, and patterns taken from them.
-SAMPLE_TEXTS = 20_000
-MOST_PATTERNS = 2_000
+SAMPLE_TEXTS = 12_000
+MOST_PATTERNS = 400
 #: Least log-likelihood ratio (G) of a pattern's lean towards toxic texts; chance reaches it once in 30,000 patterns.
 LEAST_LEAN = 16.0
-#: Lengths of the word beginnings that serve as patterns.
-BEGINNINGS = (4, 5)
+#: Length of the word beginnings that serve as patterns.
+BEGINNING = 4
 _WORD = re.compile(r"\w+")
 
 
 def patterns(text: str) -> set[str]:
     """The text's words in lower case, and their beginnings marked with a star."""
     words = set(_WORD.findall(text.lower()))
-    return words.union(*({w[:n] + "*" for w in words if len(w) >= n} for n in BEGINNINGS))
+    return words | {w[:BEGINNING] + "*" for w in words if len(w) >= BEGINNING}
 
 
 def _training_patterns(docs: DataFrame, labels: DataFrame, sample_texts: int) -> DataFrame:
@@ -76,10 +76,11 @@ def posterior_labels(votes: np.ndarray, annotated: np.ndarray, rounds: int = 25)
     return belief
 
 
-def fit_linear(features: np.ndarray, targets: np.ndarray, steps: int = 600, rate: float = 0.5, decay: float = 1e-5) -> tuple[np.ndarray, float]:
+def fit_linear(features: np.ndarray, targets: np.ndarray, steps: int = 400, rate: float = 0.5, decay: float = 3e-4) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic classifier for soft targets, by gradient descent with per-weight rates."""
-    weights, bias = np.zeros(features.shape[1]), 0.0
-    seen, seen_bias = np.full(features.shape[1], 1e-8), 1e-8
+    targets = targets.astype(features.dtype)
+    weights, bias = np.zeros(features.shape[1], dtype=features.dtype), 0.0
+    seen, seen_bias = np.full_like(weights, 1e-8), 1e-8
     for _ in range(steps):
         error = 1 / (1 + np.exp(-(features @ weights + bias))) - targets
         gradient, bias_gradient = error @ features / len(targets) + decay * weights, error.mean()
