@@ -22,7 +22,7 @@ from starloom.llm.suffix_array import common_prefixes, suffix_array
 
 PASSAGE_BYTES = 400
 #: Bytes hashed at each place to choose anchors.
-GRAM = 16
+GRAM = 64
 #: Bytes put into one suffix array before a task starts the next.
 ARRAY_BYTES = 4_000_000
 #: Longer texts are cut for the choice of anchors, with strings at the cuts read twice.
