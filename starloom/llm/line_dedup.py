@@ -8,11 +8,11 @@ one line of each group stays where it first occurs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import stored, table, text_or_empty
-from starloom.llm.similar import near_duplicate_groups
+from starloom.llm.similar import candidate_pairs, components, verified
 
 LEAST_SIMILARITY = 0.8
 #: A shingle is the first characters of a word (up to a blank) and those of the next word.
@@ -48,19 +48,11 @@ def line_groups(docs: DataFrame, least: float = LEAST_SIMILARITY) -> tuple[DataF
     signed = hashed.select("item", *(_band(F.col("elements"), i).alias(b) for i, b in enumerate(bands)))
     # Copies of a line combine in the task that reads them; their bands are the same.
     distinct = stored(signed.groupBy("item").agg(F.count(F.lit(1)).alias("copies"), *(F.max(b).alias(b) for b in bands)), "lines")
-    in_bucket = Window.partitionBy("key")
-    shared = stored(
-        distinct.select("item", F.explode(F.array(*bands)).alias("key"))
-        .select("key", "item", F.min("item").over(in_bucket).alias("first"), F.max("item").over(in_bucket).alias("last"))
-        .where("first <> last")
-        .drop("last"),
-        "line-buckets",
-    )
-    pairs = stored(shared.where("item <> first").select(F.col("item").alias("a"), F.col("first").alias("b")).distinct(), "line-pairs")
+    pairs = candidate_pairs(distinct.select("item", F.explode(F.array(*bands)).alias("key")))
     needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct(), "needed-lines")
     texts = _lines(docs).select("item", "line").join(needed, "item", "left_semi").groupBy("item").agg(F.first("line").alias("line"))
     sets = stored(texts.select("item", F.array_distinct(shingle_hashes(F.col("line"))).alias("elements")), "line-shingles")
-    return distinct.select("item", "copies"), near_duplicate_groups(shared, pairs, sets, least)
+    return distinct.select("item", "copies"), components(verified(pairs, sets, least))
 
 
 def repeated_lines(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:

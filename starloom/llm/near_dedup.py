@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import stored, table, text_or_empty
-from starloom.llm.similar import candidate_pairs, near_duplicate_groups
+from starloom.llm.similar import candidate_pairs, components, verified
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
@@ -143,14 +143,13 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
     """
     signed = stored(signatures(docs), "signatures")
     distinct = signed.where("item is not null").groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
-    buckets = distinct.select(F.explode("keys").alias("key"), "item")
-    shared, pairs = candidate_pairs(buckets)
+    pairs = candidate_pairs(distinct.select(F.explode("keys").alias("key"), "item"))
     needed = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
     ids = signed.join(needed, "item").groupBy("item").agg(F.min("doc_id").alias("_wanted"))
     ids = stored(ids, "wanted-documents")
     texts = docs.select("doc_id", "text").join(ids.select("_wanted").distinct(), F.col("doc_id").eqNullSafe(F.col("_wanted")), "left_semi")
     sets = stored(_shingle_sets(texts).join(ids, "item", "left_semi").dropDuplicates(["item"]), "shingle-sets")
-    groups = near_duplicate_groups(shared, pairs, sets, least)
+    groups = components(verified(pairs, sets, least))
     members = stored(signed.select("doc_id", "item").join(groups, "item", "left").select("doc_id", F.coalesce("component", "item").alias("group")), "members")
     sizes = members.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("_keep"), F.count(F.lit(1)).alias("_size"))
     several = stored(sizes.where("_size > 1"), "group-sizes")

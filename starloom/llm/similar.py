@@ -1,9 +1,9 @@
 """From buckets of alike items to groups of near duplicates.
 
-Items that share a bucket are compared with the bucket's smallest item, not with
-each other. What that leaves apart is compared with the whole bucket, so no link
-between two items of a bucket is lost, while a bucket full of near copies costs
-one comparison an item. Links become groups by distributed union-find.
+Items that share a bucket stand in an order of their own for each bucket. Every
+item is compared with the first of the bucket and with its neighbours, so small
+buckets are compared in full and a bucket full of near copies costs a few
+comparisons an item. Links become groups by distributed union-find.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from starloom.llm.corpus import stored
 
+#: Items before and after it in a bucket that an item is compared with.
+NEIGHBOURS = 3
+
 
 def jaccard(a: Column, b: Column) -> Column:
     """Shared elements of two arrays without repeats over all their elements."""
@@ -46,16 +49,18 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("item"), F.col("b").alias("component")).union(roots)
 
 
-def candidate_pairs(buckets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Buckets (key, item) that hold several items, with their smallest item, and its pairs (a, b).
+def candidate_pairs(buckets: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) to compare from distinct bucket rows (key, item), as a stored table.
 
-    Both are stored tables. Buckets of one item are left out.
+    Buckets of up to ``NEIGHBOURS`` + 2 items give all their pairs. In larger ones an
+    item meets the first and its ``NEIGHBOURS`` nearest on each side, others in every
+    bucket: a group falls apart only where none of these many meetings is a link.
     """
-    several = buckets.groupBy("key").agg(F.min("item").alias("first"), F.max("item").alias("last")).where("first <> last")
-    firsts = stored(several.select("key", "first"), "bucket-firsts")
-    shared = stored(buckets.join(firsts, "key").distinct(), "buckets")
-    pairs = shared.where("item <> first").select(F.col("item").alias("a"), F.col("first").alias("b")).distinct()
-    return shared, stored(pairs, "pairs")
+    order = Window.partitionBy("key").orderBy(F.xxhash64("key", "item"), "item")
+    partners = [F.first("item").over(order), *(F.lag("item", n).over(order) for n in range(1, NEIGHBOURS + 1))]
+    met = buckets.select("item", F.array(*partners).alias("partners")).where("partners[1] is not null")
+    pairs = met.select("item", F.explode("partners").alias("other")).where("other <> item")
+    return stored(pairs.select(F.greatest("item", "other").alias("a"), F.least("item", "other").alias("b")).distinct(), "pairs")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -63,25 +68,3 @@ def verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     left = sets.select(F.col("item").alias("a"), F.col("elements").alias("of_a"))
     right = sets.select(F.col("item").alias("b"), F.col("elements").alias("of_b"))
     return pairs.join(left, "a").join(right, "b").where(jaccard(F.col("of_a"), F.col("of_b")) >= least).select("a", "b")
-
-
-def near_duplicate_groups(shared: DataFrame, pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Groups (item, component) of items linked by verified pairs within their buckets.
-
-    ``shared`` and ``pairs`` come from ``candidate_pairs``; ``sets`` (item, elements)
-    holds each item of ``pairs`` once.
-    """
-    groups = stored(components(verified(pairs, sets, least)), "groups")
-    name = F.coalesce("component", "item")
-    placed = shared.join(groups, "item", "left").select("key", "item", "first", name.alias("group"))
-    firsts = groups.select(F.col("item").alias("first"), F.col("component").alias("first_group"))
-    placed = stored(placed.join(firsts, "first", "left").withColumn("first_group", F.coalesce("first_group", "first")), "placed")
-    # Items outside the group of their bucket's first item meet all others of the bucket.
-    apart = placed.where("group <> first_group").select("key", F.col("item").alias("a"), F.col("group").alias("group_a"))
-    others = placed.where("item <> first").select("key", F.col("item").alias("b"), F.col("group").alias("group_b"))
-    left_over = apart.join(others, "key").where("group_a <> group_b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    more = stored(verified(left_over, sets, least), "late-links")
-    if more.isEmpty():
-        return groups
-    up = groups.select(F.col("item").alias("a"), F.col("component").alias("b"))
-    return components(more.union(up))
