@@ -1,25 +1,17 @@
 """Dense 64-bit surrogate ids without a single-task window.
 
-A global ``row_number`` puts every row in one task. Both ways here give each row
-``start + offset(partition) + position in partition`` instead, where the offsets
-come from per-partition counts (one row per partition, a proven small size, so
-they are broadcast):
-
-* :func:`number_scanned_rows` numbers the rows of a narrow plan over files
-  (scan, projection, explode). File splits and the row order within a split are
-  fixed, so a cheap pass counts rows per split and the numbering, fused into the
-  job that writes the rows, sees exactly those partitions. A retried task
-  re-reads its split and gets the same ids; nothing is materialised.
+A global ``row_number`` puts every row in one task. Instead:
+
+* :func:`number_rows` gives each row ``start + offset(partition) + position in
+  partition``. The rows are materialised once (a reliable checkpoint in
+  ``spark.checkpoint.dir``) and both the per-partition counts and the numbering
+  read that checkpoint. Neither file splits, which follow the current core
+  count, nor sampled range bounds can differ between them, and a lost executor
+  re-reads the checkpoint. When an order is requested the rows are
+  range-partitioned and sorted first, so the ids follow the keys densely.
 * :func:`number_in_one_task` numbers a set checked to hold at most
   :data:`SINGLE_TASK_ROWS` rows in one sorted task, the cheapest way for the
   new members of a dimension.
-* :func:`number_rows` numbers any plan, including one after a shuffle. The rows
-  are materialised once (a reliable checkpoint in ``spark.checkpoint.dir``) and
-  both the count and the numbering read that checkpoint, so sampled range bounds
-  and row positions cannot differ between them, and a lost executor re-reads the
-  checkpoint instead of recomputing upstream joins. When an order is requested
-  the rows are range-partitioned and sorted first, so partition order is key
-  order and the ids follow the keys densely.
 """
 
 from __future__ import annotations
@@ -87,17 +79,6 @@ def _with_offsets(df: DataFrame, counts: list, start: int, id_col: str, keep: li
     return Numbered(rows, total)
 
 
-def number_scanned_rows(df: DataFrame, id_col: str, start: int = 0) -> Numbered:
-    """Dense ids for the rows of a narrow plan over files, assigned where they are read.
-
-    ``df`` must contain no shuffle, sort or nondeterministic expression: a file
-    scan with projections, filters and explodes. Its partitions are then the
-    file splits, identical in every job of the session over unchanged files.
-    """
-    counts = df.select(F.spark_partition_id().alias(_PID)).groupBy(_PID).count().collect()
-    return _with_offsets(df, counts, start, id_col, df.columns)
-
-
 # Largest row count numbered in a single sorted task (checked by a count first).
 SINGLE_TASK_ROWS = 1_000_000
 

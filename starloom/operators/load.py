@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.stamps import date_id, minute_time, stamp_date, stamp_time, time_id
-from starloom.operators.keys import SINGLE_TASK_ROWS, number_in_one_task, number_rows, number_scanned_rows
+from starloom.operators.keys import SINGLE_TASK_ROWS, number_in_one_task, number_rows
 from starloom.operators.lookup import DEFAULT_BROADCAST_ROWS, Lookup, lookup_star
 from starloom.operators.shape import anti_join_keys, dedup_by_key, explode_chain
 from starloom.sources.warehouse import Warehouse, align_schema
@@ -297,8 +297,8 @@ def load_fact(
 ) -> int:
     """Resolve ``spec`` against the stored dimensions (opened fresh) and append.
 
-    Into an empty fact the rows are numbered where the source is read, so the
-    load is one pass with no materialisation. Into a stored fact only the
+    Into an empty fact the source rows are numbered before the lookups, from a
+    checkpoint that both counting and writing read. Into a stored fact only the
     multiset difference is appended, numbered after it is computed.
     """
     dims = stored_dimensions(spark, warehouse, sorted({c.dimension for c in spec.lookups}))
@@ -306,7 +306,7 @@ def load_fact(
     grain = fact_source_rows(source, spec)
     one_row_per_grain = on_duplicate == "min_id" or all(c.unique for c in spec.lookups)
     if one_row_per_grain and warehouse.read(spark, spec.name) is None:
-        numbered = number_scanned_rows(grain, spec.id_column)
+        numbered = number_rows(grain, spec.id_column)
         spread = _spread(numbered.rows, grain.rdd.getNumPartitions())
         rows = resolve_fact(spread, spec, dims, dimension_specs,
                             extra={spec.id_column: F.col(spec.id_column)}, **opts)

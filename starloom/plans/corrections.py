@@ -23,7 +23,7 @@ LAB_TEST_TABLE = "lab_tests_current"
 def valid_sync_stamp(stamp: Column) -> Column:
     """Exactly 14 digits forming a calendar day (1900-2036) and a time of day."""
     return (
-        stamp.rlike("^[0-9]{14}$")
+        stamp.rlike(r"^[0-9]{14}\z")
         & date_id(stamp_date(stamp)).isNotNull()
         & time_id(stamp_time(stamp)).isNotNull()
     )

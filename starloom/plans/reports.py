@@ -188,8 +188,8 @@ def _stamp_profile(df: DataFrame, table: str, columns: dict[str, str]) -> DataFr
         aggs += [
             F.count(F.lit(1)).alias(f"{name}__n_values"),
             F.count(F.when(v.isNull(), 1)).alias(f"{name}__nulls"),
-            F.count(F.when(v.rlike("^[0-9]{14}$"), 1)).alias(f"{name}__digits_14"),
-            F.count(F.when(v.rlike("^[0-9]{12}$"), 1)).alias(f"{name}__digits_12"),
+            F.count(F.when(v.rlike(r"^[0-9]{14}\z"), 1)).alias(f"{name}__digits_14"),
+            F.count(F.when(v.rlike(r"^[0-9]{12}\z"), 1)).alias(f"{name}__digits_12"),
             F.count(date_id(stamp_date(v))).alias(f"{name}__date_resolved"),
         ]
     fields = ["n_values", "nulls", "digits_14", "digits_12", "date_resolved"]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.operators.keys import number_scanned_rows
+from starloom.operators.keys import number_rows
 from starloom.operators.load import fact_source_rows, load_dimension, resolve_fact, row_counts, stored_dimensions
 from starloom.plans import hospital
 from starloom.plans.jobs import fresh_warehouse
@@ -54,9 +54,8 @@ def start_fact_stream(
     path = warehouse.table_path(spec.name)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch of a file stream is a scan of that batch's files, so its
-        # rows are numbered where they are read, as in a first batch load.
-        numbered = number_scanned_rows(fact_source_rows(batch, spec), spec.id_column, start=batch_id << BATCH_ID_BITS)
+        # Ids start at the batch's own range, so a replayed batch gets the same ones.
+        numbered = number_rows(fact_source_rows(batch, spec), spec.id_column, start=batch_id << BATCH_ID_BITS)
         rows = resolve_fact(numbered.rows, spec, dims, hospital.DIMENSIONS, dimension_rows=counts,
                             extra={spec.id_column: F.col(spec.id_column)})
         out = rows.select(*spec.output_columns).withColumn("batch_id", F.lit(batch_id))

@@ -160,3 +160,12 @@ def test_hot_and_null_keys_keep_whole_results(spark):
     assert resolved.count() == 3000
     assert resolved.where("name IS NULL AND id IS NOT NULL").count() == 0
     assert resolved.where("name = 'Hot'").select("id").distinct().collect()[0]["id"] == names["Hot"][1]
+
+
+def test_stamp_with_trailing_newline_is_invalid(spark):
+    from pyspark.sql import functions as F
+
+    from starloom.plans.corrections import valid_sync_stamp
+
+    rows = spark.createDataFrame([("20230105101500",), ("20230105101500\n",)], "stamp string")
+    assert [r[0] for r in rows.select(valid_sync_stamp(F.col("stamp"))).collect()] == [True, False]

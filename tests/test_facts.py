@@ -65,3 +65,21 @@ def test_scan_numbering_over_many_splits(spark, name):
     df = wh.read(spark, spec.name)
     assert_same_rows(df, "odd", JOBS[name][1], [c.name for c in spec.columns])
     assert_dense_ids(df, spec.id_column)
+
+
+@pytest.mark.parametrize("before, after", [(4, 64), (64, 4)])
+def test_ids_survive_a_change_of_cores(spark, tmp_path, before, after):
+    from starloom.operators.keys import number_rows
+
+    setting = "spark.sql.leafNodeDefaultParallelism"
+    spark.range(4000).repartition(40).write.parquet(str(tmp_path / "rows"))
+    try:
+        spark.conf.set(setting, before)
+        numbered = number_rows(spark.read.parquet(str(tmp_path / "rows")), "row_id")
+        spark.conf.set(setting, after)
+        rows = numbered.rows.collect()
+    finally:
+        spark.conf.unset(setting)
+    assert numbered.count == 4000
+    assert sorted(r.row_id for r in rows) == list(range(4000))
+    assert sorted(r.id for r in rows) == list(range(4000))

@@ -9,7 +9,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.keys import number_scanned_rows
+from starloom.operators.keys import number_rows
 from starloom.operators.load import dimension_members, fact_source_rows, resolve_fact, stored_dimensions
 from starloom.plans import hospital
 from starloom.plans.jobs import fresh_warehouse
@@ -41,7 +41,7 @@ def test_fact_load_plan(spark, star, name):
     spec = hospital.FACTS[name]
     dims = stored_dimensions(spark, wh, sorted({c.dimension for c in spec.lookups}))
     grain = fact_source_rows(sources.read(spark, spec.source, spec.source_paths()), spec)
-    numbered = number_scanned_rows(grain, spec.id_column)
+    numbered = number_rows(grain, spec.id_column)
     rows = resolve_fact(numbered.rows, spec, dims, hospital.DIMENSIONS,
                         extra={spec.id_column: F.col(spec.id_column)})
     text = plan_text(rows)
