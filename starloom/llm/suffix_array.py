@@ -91,9 +91,10 @@ def common_prefixes(text: np.ndarray, array: np.ndarray, most: int) -> np.ndarra
     for at in range(0, most, 8):
         if not len(open_at):
             break
-        same = words[left[open_at] + at] == words[right[open_at] + at]
-        run = np.where(same.all(axis=1), 8, same.argmin(axis=1))
-        shared[open_at + 1] += run
-        open_at = open_at[run == 8]
+        a, b = words[left[open_at] + at], words[right[open_at] + at]
+        same = (a.view(np.uint64) == b.view(np.uint64)).ravel()
+        shared[open_at[same] + 1] += 8
+        shared[open_at[~same] + 1] += (a[~same] == b[~same]).argmin(axis=1)
+        open_at = open_at[same]
     shared[1:] = np.minimum(shared[1:], np.minimum(most, len(text) - np.maximum(left, right)))
     return shared
