@@ -28,41 +28,63 @@ def _sorted_directly(text: np.ndarray, starts: np.ndarray, depth: int) -> np.nda
     padded = np.concatenate([text, np.zeros(depth + 8, dtype=np.uint8)])
     words = np.lib.stride_tricks.sliding_window_view(padded, 8)
     order = starts.copy()
-    open_at, open_group = np.arange(len(order)), np.zeros(len(order), dtype=np.int64)
+    open_at, group = np.arange(len(order)), np.zeros(len(order), dtype=np.int64)
     for at in range(0, depth, 8):
         if not len(open_at):
             break
-        keys = words[order[open_at] + at].copy().view(">u8").ravel().astype(np.uint64)
-        rank = np.lexsort((keys, open_group))
-        order[open_at] = order[open_at][rank]
-        keys = keys[rank]
-        fresh = np.concatenate([[True], (keys[1:] != keys[:-1]) | (open_group[1:] != open_group[:-1])])
-        group = np.cumsum(fresh)
+        keys = words[order[open_at] + at].view(">u8").ravel().astype(np.uint64)
+        same_group = group[1:] == group[:-1]
+        unlike = np.flatnonzero(same_group & (keys[1:] != keys[:-1]))
+        if not len(unlike):
+            continue
+        # Only groups that these bytes tell apart are sorted.
+        apart = np.zeros(group[-1] + 1, dtype=bool)
+        apart[group[unlike]] = True
+        sorted_now = np.flatnonzero(apart[group])
+        rank = sorted_now[np.lexsort((keys[sorted_now], group[sorted_now]))]
+        order[open_at[sorted_now]], keys[sorted_now] = order[open_at[rank]], keys[rank]
+        group = np.cumsum(np.concatenate([[False], ~same_group | (keys[1:] != keys[:-1])]))
         tied = np.bincount(group)[group] > 1
-        open_at, open_group = open_at[tied], group[tied]
+        open_at, group = open_at[tied], group[tied]
     return order
 
 
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes of ``text`` (bytes), in the order of their first ``depth`` bytes at least."""
+def _with_successors(wanted: np.ndarray, smaller: np.ndarray) -> np.ndarray:
+    """``wanted`` and the suffixes that their order follows from, up to the next one sorted directly."""
+    places = np.arange(len(wanted))
+    last_wanted = np.maximum.accumulate(np.where(wanted, places, -1))
+    last_direct = np.concatenate([[-1], np.maximum.accumulate(np.where(smaller, places, -1))[:-1]])
+    return (last_wanted >= 0) & (last_direct < last_wanted)
+
+
+def suffix_array(text: np.ndarray, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Starts of the suffixes of ``text`` (bytes), in the order of their first ``depth`` bytes at least.
+
+    With a mask ``wanted``, only those suffixes and the few that their order
+    depends on are in the array.
+    """
     n = len(text)
     if not n:
         return np.empty(0, dtype=np.int64)
     smaller = _smaller_than_next(text)
-    ends = np.cumsum(np.bincount(text, minlength=256))
+    needed = np.ones(n, dtype=bool) if wanted is None else _with_successors(wanted, smaller)
+    ends = np.cumsum(np.bincount(text[needed], minlength=256))
     heads = np.concatenate([[0], ends[:-1]])
-    array = np.full(n, -1, dtype=np.int64)
-    direct = _sorted_directly(text, np.flatnonzero(smaller), depth)
+    array = np.full(ends[-1], -1, dtype=np.int64)
+    direct = _sorted_directly(text, np.flatnonzero(smaller & needed), depth)
     by_byte = np.bincount(text[direct], minlength=256)
     done = 0
     for byte in range(256):  # the smaller ones close their bucket
         array[ends[byte] - by_byte[byte] : ends[byte]] = direct[done : done + by_byte[byte]]
         done += by_byte[byte]
     fill = heads.copy()
+    induced = needed & ~smaller
 
     def induce(successors: np.ndarray) -> None:
         before = successors[successors > 0] - 1
-        before = before[~smaller[before]]
+        before = before[induced[before]]
+        if not len(before):
+            return
         first = text[before]
         order = np.argsort(first, kind="stable")
         before, first = before[order], first[order]

@@ -101,7 +101,17 @@ def test_suffix_array_of_repetitive_texts():
         assert shared == want
 
 
-def test_passages(odd_docs, odd_texts):
+def test_suffix_array_of_chosen_suffixes():
+    text = b"abracadabra" * 4 + b"a" * 30 + b"mississippi" * 3 + b"bb"
+    data = np.frombuffer(text, dtype=np.uint8)
+    wanted = np.arange(len(text)) % 7 < 2
+    array = suffix_array(data, len(text) + 1, wanted)
+    assert set(np.flatnonzero(wanted)) <= set(array.tolist())
+    assert array.tolist() == sorted(set(array.tolist()), key=lambda i: text[i:])
+
+
+@pytest.mark.parametrize("together", [1, passage_dedup.PARTS_TOGETHER])
+def test_passages(odd_docs, odd_texts, together):
     length = 100
     texts = [(text or "").encode() for _, text in odd_texts]
     times = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
@@ -113,7 +123,7 @@ def test_passages(odd_docs, odd_texts):
                 covered[i : i + length] = b"\1" * length
         runs = len(re.findall(b"\1+", bytes(covered)))
         want.append((doc_id, len(text), sum(covered), runs, bytes(b for b, c in zip(text, covered) if not c)))
-    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.text)) for r in passage_dedup.without_repeated_passages(odd_docs, length).collect()]
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.text)) for r in passage_dedup.without_repeated_passages(odd_docs, length, together).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
