@@ -48,7 +48,7 @@ def line_groups(docs: DataFrame, least: float = LEAST_SIMILARITY) -> tuple[DataF
     signed = hashed.select("item", *(_band(F.col("elements"), i).alias(b) for i, b in enumerate(bands)))
     # Copies of a line combine in the task that reads them; their bands are the same.
     distinct = stored(signed.groupBy("item").agg(F.count(F.lit(1)).alias("copies"), *(F.max(b).alias(b) for b in bands)), "lines")
-    pairs = candidate_pairs(distinct.select("item", F.explode(F.array(*bands)).alias("key")))
+    pairs = candidate_pairs(distinct.select("item", F.array(*bands).alias("keys")))
     needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct(), "needed-lines")
     texts = _lines(docs).select("item", "line").join(needed, "item", "left_semi").groupBy("item").agg(F.first("line").alias("line"))
     sets = stored(texts.select("item", F.array_distinct(shingle_hashes(F.col("line"))).alias("elements")), "line-shingles")

@@ -143,7 +143,7 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
     """
     signed = stored(signatures(docs), "signatures")
     distinct = signed.where("item is not null").groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
-    pairs = candidate_pairs(distinct.select(F.explode("keys").alias("key"), "item"))
+    pairs = candidate_pairs(distinct.select("item", "keys"))
     needed = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
     ids = signed.join(needed, "item").groupBy("item").agg(F.min("doc_id").alias("_wanted"))
     ids = stored(ids, "wanted-documents")
