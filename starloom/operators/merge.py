@@ -35,7 +35,21 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], rank: Sequence[Column])
     return best.select(*key, *[F.col(f"_best.`{c}`").alias(c) for c in values]).select(*rows.columns)
 
 
-BUCKET = "key_bucket"
+#: Name of the bucket column up to the number of buckets, which it ends with.
+BUCKET = "key_bucket_of_"
+DEFAULT_BUCKETS = 32
+
+
+def _bucket_count(stored: DataFrame | None, table: str, asked: int | None) -> int:
+    """Buckets of the stored table, or those asked for when it is new."""
+    if stored is None:
+        return asked or DEFAULT_BUCKETS
+    counts = [int(c.removeprefix(BUCKET)) for c in stored.columns if c.startswith(BUCKET)]
+    if len(counts) != 1:
+        raise ValueError(f"table {table} was not made by a merge")
+    if asked not in (None, counts[0]):
+        raise ValueError(f"table {table} has {counts[0]} buckets, not {asked}")
+    return counts[0]
 
 
 def merge_into(
@@ -45,7 +59,7 @@ def merge_into(
     incoming: DataFrame,
     key: Sequence[str],
     rank: Sequence[Column],
-    buckets: int = 32,
+    buckets: int | None = None,
 ) -> int:
     """Insert unseen keys and replace stored versions that rank lower; return rows rewritten.
 
@@ -53,21 +67,23 @@ def merge_into(
     merge reads and rewrites only the buckets its incoming keys fall into (a
     semi join on the bucket column, which dynamic partition pruning turns into
     skipped folders) with a dynamic partition overwrite; the other buckets stay
-    as they are. Choose ``buckets`` so one bucket stays around a gigabyte. A
-    rerun with the same input changes nothing.
+    as they are. The first merge fixes the number of buckets, and the table keeps
+    it in the name of its bucket column: choose it so that one bucket stays around
+    a gigabyte. Later merges use it, and fail when asked for another one. A rerun with the same input changes nothing.
     """
     key = list(key)
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
-    tagged = incoming.withColumn(BUCKET, bucket)
     stored = warehouse.read(spark, table)
+    buckets = _bucket_count(stored, table, buckets)
+    column = f"{BUCKET}{buckets}"
+    tagged = incoming.withColumn(column, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int"))
     union = tagged
     if stored is not None:
-        touched = F.broadcast(tagged.select(BUCKET).distinct())
-        previous = stored.join(touched, BUCKET, "left_semi")
+        touched = F.broadcast(tagged.select(column).distinct())
+        previous = stored.join(touched, column, "left_semi")
         union = tagged.unionByName(align_schema(previous, tagged))
     checkpoint_dir(spark)
-    merged = latest_per_key(union, [*key, BUCKET], rank).checkpoint(eager=True)
+    merged = latest_per_key(union, [*key, column], rank).checkpoint(eager=True)
     n = merged.count()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(warehouse.table_path(table)))
+     .partitionBy(column).parquet(warehouse.table_path(table)))
     return n

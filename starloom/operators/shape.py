@@ -117,12 +117,11 @@ def anti_join_keys(incoming: DataFrame, stored_keys: DataFrame, keys: Sequence[s
 def except_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """``EXCEPT DISTINCT`` over all columns, by position; nulls compare equal.
 
-    Spark plans the difference as a distinct left side anti-joined to the right
-    side as it is. The right side is made distinct first, combining partially
-    before the shuffle, so a value repeated in a third of its rows does not land
-    whole in one partition of the join.
+    Spark joins both sides as they are and removes repeats afterwards. Both are
+    made distinct first, combining partially before the shuffle, so a value
+    repeated in a third of the rows does not land whole in one partition of the join.
     """
-    return incoming.subtract(stored.distinct())
+    return incoming.distinct().subtract(stored.distinct())
 
 
 def except_all_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:

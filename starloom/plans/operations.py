@@ -162,7 +162,8 @@ def ordered_never_billed(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- explode -------------------------------------------------------------------
 def stay_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per department stay with its 0-based position and the record's keys."""
-    treatments = SourceCatalog(source_dir).read(spark, "treatments").select("doc_id", "patient_code", "stays")
+    fields = ["doc_id", "patient_code", "stays.department_name", "stays.room_name", "stays.entered_at"]
+    treatments = SourceCatalog(source_dir).read(spark, "treatments", fields)
     flat = explode_array(treatments, "stays", "s", position="stay_index")
     return flat.select(
         "doc_id", "stay_index", "patient_code",
@@ -185,7 +186,8 @@ def stay_visit_dates(records: DataFrame) -> DataFrame:
 
 def explode_losses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Treatment records that yield no stay row: stays null (reason null) or empty."""
-    t = SourceCatalog(source_dir).read(spark, "treatments")
+    # One field of the stays is enough to tell their number.
+    t = SourceCatalog(source_dir).read(spark, "treatments", ["doc_id", "patient_code", "stays.record_type"])
     lost = t.where(F.col("stays").isNull() | (F.size("stays") == 0))
     reason = F.when(F.col("stays").isNull(), F.lit("null")).otherwise(F.lit("empty"))
     return lost.select("doc_id", "patient_code", reason.alias("reason"))

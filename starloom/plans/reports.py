@@ -113,7 +113,7 @@ def lookup_misses(spark: SparkSession, sources: SourceCatalog, warehouse: Wareho
         spec = hospital.FACTS[fact]
         cols = _id_columns(spec)
         extra = {f"_value_{c.name}": _id_source_value(c) for c in cols}
-        rows = fact_rows(sources.read(spark, spec.source), spec, dims, hospital.DIMENSIONS, extra=extra)
+        rows = fact_rows(sources.read(spark, spec.source, spec.source_paths()), spec, dims, hospital.DIMENSIONS, extra=extra)
         aggs = []
         for c in cols:
             value = F.col(f"_value_{c.name}")
@@ -207,7 +207,7 @@ def stamp_quality(spark: SparkSession, source_dir: str) -> DataFrame:
         by_table.setdefault(table, []).append(column)
     frames = []
     for table, columns in by_table.items():
-        df = sources.read(spark, table)
+        df = sources.read(spark, table, columns)
         flat = {c: c for c in columns if not c.startswith("stays.")}
         nested = {c: "s." + c.split(".", 1)[1] for c in columns if c.startswith("stays.")}
         if flat:

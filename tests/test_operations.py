@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from starloom.plans import corrections, operations
+from starloom.plans import corrections, jobs, operations
 from tests.conftest import assert_same_rows, data_dir
 
 CASES = {
@@ -87,3 +88,22 @@ def test_small_batch_rewrites_only_its_bucket(spark):
     assert len(changed) == 1
     merged = wh.read(spark, corrections.LAB_TEST_TABLE).select(*labs.columns)
     assert_same_rows(merged, "odd", corrections.CURRENT_LAB_TESTS_SQL)
+
+
+def test_merge_keeps_the_number_of_buckets(spark):
+    from starloom.operators.merge import BUCKET, merge_into
+
+    wh = jobs.fresh_warehouse(spark, "bucket_count")
+    rows = spark.range(100).select("id", F.lit(1).alias("version"))
+    merge_into(spark, wh, "t", rows, ["id"], [F.col("version")], buckets=6)
+    with pytest.raises(ValueError, match="6 buckets"):
+        merge_into(spark, wh, "t", rows, ["id"], [F.col("version")], buckets=4)
+    merge_into(spark, wh, "t", rows.withColumn("version", F.lit(2)), ["id"], [F.col("version")])
+    stored = wh.read(spark, "t")
+    assert f"{BUCKET}6" in stored.columns
+    assert sorted(map(tuple, stored.select("id", "version").collect())) == [(i, 2) for i in range(100)]
+
+
+def test_explodes_read_only_the_fields_they_use(spark):
+    plans = [f(spark, data_dir("odd"))._jdf.queryExecution().toString() for f in (operations.stay_rows, operations.explode_losses)]
+    assert all("ReadSchema" in p and "exit_diagnosis" not in p for p in plans)
