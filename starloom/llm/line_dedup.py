@@ -8,6 +8,8 @@ one line of each group stays where it first occurs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,12 @@ from starloom.llm.corpus import stored, table, text_or_empty
 from starloom.llm.similar import candidate_pairs, components, verified
 
 LEAST_SIMILARITY = 0.8
-#: A shingle is the first characters of a word (up to a blank) and those of the next word.
-WORD_CHARS, NEXT_CHARS = 8, 2
-#: 5 bands of 2 values find 99.4 % of the pairs with similarity 0.8. Each value is the
-#: least hash after flipping the bits of one of these (the first primes times the golden ratio).
+#: Characters of a shingle; one starts at every character.
+SHINGLE_CHARS = 5
+#: 5 bands of 2 values find 99.4 % of the pairs with similarity 0.8. Each value is the hash
+#: that follows one of these marks on the circle of all hashes (the first primes times the golden ratio).
 BANDS = 5
-FLIPS = [(p * 0x9E3779B1) % 2**32 - 2**31 for p in (2, 3, 5, 7, 11, 13, 17, 19, 23, 29)]
+MARKS = [(p * 0x9E3779B1) % 2**32 - 2**31 for p in (2, 3, 5, 7, 11, 13, 17, 19, 23, 29)]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -30,22 +32,42 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("line") != "").withColumn("item", F.xxhash64("line"))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, also where ``use`` reads it in a loop."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def shingle_hashes(line: Column) -> Column:
-    """Hashes of a line's shingles."""
-    words = F.split(line, " ")
-    return F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda word, following: F.hash(F.left(word, F.lit(WORD_CHARS)), F.left(following, F.lit(NEXT_CHARS))))
+    """Hashes of a line's shingles; a shorter line is one shingle.
+
+    Characters are cut from UTF-16, where each has a known place (rare ones beyond
+    its 16 bits count as two).
+    """
+
+    def hashes(units: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(units) - 2 * SHINGLE_CHARS + 1, F.lit(1)), F.lit(2))
+        return F.transform(starts, lambda at: F.hash(F.substring(units, at, F.lit(2 * SHINGLE_CHARS))))
+
+    return _with(F.encode(line, "UTF-16BE"), hashes)
+
+
+def _circle(elements: Column) -> Column:
+    """Elements and marks in order, continued with the first of them."""
+    ranked = F.sort_array(F.concat(elements, F.array(*map(F.lit, MARKS))))
+    return _with(ranked, lambda r: F.concat(r, F.slice(r, 1, len(MARKS) + 1)))
 
 
-def _band(elements: Column, band: int) -> Column:
-    least = [F.array_min(F.transform(elements, lambda h: h.bitwiseXOR(F.lit(flip)))) for flip in FLIPS[2 * band : 2 * band + 2]]
-    return F.xxhash64(F.lit(band), *least)
+def _band(circle: Column, band: int) -> Column:
+    marks = F.array(*map(F.lit, MARKS))
+    following = [F.slice(circle, F.array_position(circle, F.lit(mark)).cast("int") + 1, F.lit(len(MARKS) + 1)) for mark in MARKS[2 * band : 2 * band + 2]]
+    return F.xxhash64(F.lit(band), *(F.get(F.array_except(some, marks), F.lit(0)) for some in following))
 
 
 def line_groups(docs: DataFrame, least: float = LEAST_SIMILARITY) -> tuple[DataFrame, DataFrame]:
     """Distinct lines (item, copies) and the groups (item, component) of near duplicates among them."""
     bands = [f"band_{i}" for i in range(BANDS)]
-    hashed = _lines(docs).select("item", shingle_hashes(F.col("line")).alias("elements"))
-    signed = hashed.select("item", *(_band(F.col("elements"), i).alias(b) for i, b in enumerate(bands)))
+    hashed = _lines(docs).select("item", _circle(shingle_hashes(F.col("line"))).alias("circle"))
+    signed = hashed.select("item", *(_band(F.col("circle"), i).alias(b) for i, b in enumerate(bands)))
     # Copies of a line combine in the task that reads them; their bands are the same.
     distinct = stored(signed.groupBy("item").agg(F.count(F.lit(1)).alias("copies"), *(F.max(b).alias(b) for b in bands)), "lines")
     pairs = candidate_pairs(distinct.select("item", F.array(*bands).alias("keys")))

@@ -59,6 +59,24 @@ def test_repeated_lines(spark):
     assert got == {0: (texts[0], "kept"), 1: ("\n" + prose(6, 30), "kept"), 2: (None, "kept"), 3: ("", "kept"), 4: ("", "kept"), 5: ("***", "kept")}
 
 
+def test_unlike_lines_that_begin_alike_stay(spark):
+    # Made up for the test: addresses, lines without blanks and words that differ late.
+    unlike = ["https://one.example/autumn", "https://two.example/q?id=77", "https://three.example/", "今日は天気がいいので散歩に行きます", "今日は天気が悪くて家で本を読んだ", "internationally", "internationalised markets"]
+    near = "https://one.example/" + "a-long-path-to-a-page/" * 3 + "".join(map(str, range(40)))
+    docs = spark.createDataFrame([*enumerate([*unlike, near, near + "#"])], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert got == dict(enumerate([*unlike, near, ""]))
+
+
+def test_lines_equal_all_pairs_comparison(spark):
+    lines = [prose(i, 12) for i in range(40)]
+    lines += [line[:at] + "#" + line[at + 1 :] for line in lines[:20] for at in (9, 30)] + ["ab", "abc", "abcd", "abcde"]
+    docs = spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")
+    groups = linked([{line[i : i + 5] for i in range(max(1, len(line) - 4))} for line in lines])
+    got = {r.doc_id for r in line_dedup.repeated_lines(docs).collect()}
+    assert got == {i for i, g in enumerate(groups) if groups.index(g) != i}
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
