@@ -19,10 +19,11 @@ from starloom.llm.similar import candidate_pairs, components, verified
 LEAST_SIMILARITY = 0.8
 #: Characters of a shingle; one starts at every character.
 SHINGLE_CHARS = 5
-#: 5 bands of 2 values find 99.4 % of the pairs with similarity 0.8. Each value is the hash
-#: that follows one of these marks on the circle of all hashes (the first primes times the golden ratio).
-BANDS = 5
-MARKS = [(p * 0x9E3779B1) % 2**32 - 2**31 for p in (2, 3, 5, 7, 11, 13, 17, 19, 23, 29)]
+#: 12 bands of 4 hashes find over 99 % of the pairs with similarity 0.8, and few of unlike
+#: lines in one language. A band is the hashes that follow one of these marks on the circle
+#: of all hashes (multiples of the golden ratio, which spread evenly).
+BANDS, BAND_HASHES = 12, 4
+MARKS = [(n * 0x9E3779B1) % 2**32 - 2**31 for n in range(1, BANDS + 1)]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -51,23 +52,25 @@ def shingle_hashes(line: Column) -> Column:
     return _with(F.encode(line, "UTF-16BE"), hashes)
 
 
-def _circle(elements: Column) -> Column:
-    """Elements and marks in order, continued with the first of them."""
-    ranked = F.sort_array(F.concat(elements, F.array(*map(F.lit, MARKS))))
-    return _with(ranked, lambda r: F.concat(r, F.slice(r, 1, len(MARKS) + 1)))
+def bucket_keys(ordered: Column, with_marks: Column) -> Column:
+    """One key for each band from a line's distinct hashes in order, alone and together with the marks."""
 
+    def key(mark: Column, place: Column) -> Column:
+        smaller = F.array_position(with_marks, mark).cast("int") - 1 - place
+        start = smaller % F.size(ordered)
+        after = F.slice(ordered, start + 1, F.lit(BAND_HASHES))
+        return F.xxhash64(place, after, F.slice(ordered, F.lit(1), F.least(F.lit(BAND_HASHES) - F.size(after), start)))
 
-def _band(circle: Column, band: int) -> Column:
-    marks = F.array(*map(F.lit, MARKS))
-    following = [F.slice(circle, F.array_position(circle, F.lit(mark)).cast("int") + 1, F.lit(len(MARKS) + 1)) for mark in MARKS[2 * band : 2 * band + 2]]
-    return F.xxhash64(F.lit(band), *(F.get(F.array_except(some, marks), F.lit(0)) for some in following))
+    return F.transform(F.array(*map(F.lit, sorted(MARKS))), key)
 
 
 def line_groups(docs: DataFrame, least: float = LEAST_SIMILARITY) -> tuple[DataFrame, DataFrame]:
     """Distinct lines (item, copies) and the groups (item, component) of near duplicates among them."""
     bands = [f"band_{i}" for i in range(BANDS)]
-    hashed = _lines(docs).select("item", _circle(shingle_hashes(F.col("line"))).alias("circle"))
-    signed = hashed.select("item", *(_band(F.col("circle"), i).alias(b) for i, b in enumerate(bands)))
+    hashed = _lines(docs).select("item", F.sort_array(F.array_distinct(shingle_hashes(F.col("line")))).alias("ordered"))
+    marked = hashed.withColumn("with_marks", F.sort_array(F.concat("ordered", F.array(*map(F.lit, MARKS)))))
+    keyed = marked.select("item", bucket_keys(F.col("ordered"), F.col("with_marks")).alias("keys"))
+    signed = keyed.select("item", *(F.get("keys", F.lit(i)).alias(b) for i, b in enumerate(bands)))
     # Copies of a line combine in the task that reads them; their bands are the same.
     distinct = stored(signed.groupBy("item").agg(F.count(F.lit(1)).alias("copies"), *(F.max(b).alias(b) for b in bands)), "lines")
     pairs = candidate_pairs(distinct.select("item", F.array(*bands).alias("keys")))
