@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import stored, table, text_or_empty
-from starloom.llm.similar import candidate_pairs, components, verified
+from starloom.llm.similar import candidate_pairs, components, jaccard, verified
 
 LEAST_SIMILARITY = 0.8
 #: Characters of a shingle; one starts at every character.
@@ -64,6 +64,12 @@ def bucket_keys(ordered: Column, with_marks: Column) -> Column:
     return F.transform(F.array(*map(F.lit, sorted(MARKS))), key)
 
 
+def _line_similarity(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two lines' shingles."""
+    sets = F.struct(*(F.array_distinct(shingle_hashes(line)).alias(name) for name, line in (("a", a), ("b", b))))
+    return _with(sets, lambda both: jaccard(both["a"], both["b"]))
+
+
 def line_groups(docs: DataFrame, least: float = LEAST_SIMILARITY) -> tuple[DataFrame, DataFrame]:
     """Distinct lines (item, copies) and the groups (item, component) of near duplicates among them."""
     bands = [f"band_{i}" for i in range(BANDS)]
@@ -76,8 +82,9 @@ def line_groups(docs: DataFrame, least: float = LEAST_SIMILARITY) -> tuple[DataF
     pairs = candidate_pairs(distinct.select("item", F.array(*bands).alias("keys")))
     needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct(), "needed-lines")
     texts = _lines(docs).select("item", "line").join(needed, "item", "left_semi").groupBy("item").agg(F.first("line").alias("line"))
-    sets = stored(texts.select("item", F.array_distinct(shingle_hashes(F.col("line"))).alias("elements")), "line-shingles")
-    return distinct.select("item", "copies"), components(verified(pairs, sets, least))
+    # Lines take a fraction of their shingles' room, so these are made anew for each pair.
+    sets = stored(texts.select("item", F.col("line").alias("elements")), "line-texts")
+    return distinct.select("item", "copies"), components(verified(pairs, sets, least, alike=_line_similarity))
 
 
 def repeated_lines(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:

@@ -9,6 +9,8 @@ comparisons an item. Links become groups by distributed union-find.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,8 +72,8 @@ def candidate_pairs(items: DataFrame) -> DataFrame:
     return stored(pairs.select(F.greatest("item", "other").alias("a"), F.least("item", "other").alias("b")).distinct(), "pairs")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) whose sets (item, elements) have a Jaccard similarity of at least ``least``."""
+def verified(pairs: DataFrame, sets: DataFrame, least: float, alike: Callable[[Column, Column], Column] = jaccard) -> DataFrame:
+    """Pairs (a, b) whose sets (item, elements) have a similarity of at least ``least``."""
     left = sets.select(F.col("item").alias("a"), F.col("elements").alias("of_a"))
     right = sets.select(F.col("item").alias("b"), F.col("elements").alias("of_b"))
-    return pairs.join(left, "a").join(right, "b").where(jaccard(F.col("of_a"), F.col("of_b")) >= least).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(alike(F.col("of_a"), F.col("of_b")) >= least).select("a", "b")
