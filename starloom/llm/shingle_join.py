@@ -6,10 +6,10 @@ differ in a known number of shingles at most. Cut into more pieces than that, th
 sketches must agree in some piece, whatever the shingles are: documents that share a
 piece are the only ones to compare, and no link is lost.
 
-Documents meet in three steps. All that share a piece are compared with the first of
-them, which unites most groups of copies. Where documents of several groups still share
-a piece, whole short sketches rule out nearly all pairs within the task. What is left is
-compared shingle by shingle.
+All documents that share a piece are compared with the first of them, which unites most
+groups of copies. Where documents of several groups still share a piece, these are
+compared with one another. In both steps short sketches rule out nearly all pairs, and
+what is left is compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ BAND_GROWTH, PIECE_BITS, SHORT_BITS = 1.5, 4096, 1024
 #: Rows of a piece that are compared in one go; larger groups are cut into parts that meet in pairs.
 ROWS_TOGETHER = 4096
 
-_SIGNED = "doc_id long, item string, size long, mark long, short binary, keys array<long>"
+_SIGNED = "doc_id long, item string, size long, mark long, short array<long>, keys array<long>"
 
 
 @lru_cache(maxsize=4096)
@@ -84,9 +84,9 @@ def piece_keys(elements: np.ndarray, percent: int = LEAST_PERCENT) -> np.ndarray
     return np.concatenate(keys) if keys else np.empty(0, dtype=np.uint64)
 
 
-def short_sketch(elements: np.ndarray) -> bytes:
+def short_sketch(elements: np.ndarray) -> np.ndarray:
     """The parity of the elements that fall on each of ``SHORT_BITS`` bits."""
-    return np.packbits(np.bincount((elements % np.uint64(SHORT_BITS)).astype(np.int64), minlength=SHORT_BITS).astype(np.uint8) & 1).tobytes()
+    return np.packbits(np.bincount((elements % np.uint64(SHORT_BITS)).astype(np.int64), minlength=SHORT_BITS).astype(np.uint8) & 1).view(np.int64)
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -107,7 +107,7 @@ def _signed(docs: DataFrame, percent: int, with_keys: bool) -> DataFrame:
                 sketches = (short_sketch(found), piece_keys(found, percent).view(np.int64)) if with_keys else (None, None)
                 rows.append((digest.hex() if len(found) else None, len(found), int.from_bytes(digest[:8], "little", signed=True), *sketches))
             item, size, mark, short, keys = zip(*rows) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(item, pa.string()), pa.array(size, pa.int64()), pa.array(mark, pa.int64()), pa.array(short, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "item", "size", "mark", "short", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(item, pa.string()), pa.array(size, pa.int64()), pa.array(mark, pa.int64()), pa.array(short, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "item", "size", "mark", "short", "keys"])
 
     return docs.select(F.col("doc_id").cast("long"), F.encode(text_or_empty(), "UTF-8")).mapInArrow(sign, _SIGNED)
 
@@ -190,7 +190,7 @@ def _pairs_across_groups(members: DataFrame, groups: DataFrame, items: DataFrame
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(batches, "run"):
             numbers = (run.column(n).to_numpy() for n in ("item", "group", "size", "part"))
-            shorts = np.frombuffer(b"".join(run.column("short").to_pylist()), dtype=np.uint64).reshape(run.num_rows, -1)
+            shorts = run.column("short").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(run.num_rows, -1)
             found = list(close_pairs(*numbers, shorts, percent))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
@@ -198,8 +198,18 @@ def _pairs_across_groups(members: DataFrame, groups: DataFrame, items: DataFrame
     return rows.repartition("run").sortWithinPartitions("run").mapInArrow(compare, "a long, b long")
 
 
-def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(item, elements): the shingle sets of the ``wanted`` items (item, digest, mark)."""
+def _allowed(pairs: DataFrame, items: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) whose sizes and short sketches allow them to be similar."""
+    for end in "ab":
+        pairs = pairs.join(items.select(F.col("item").alias(end), F.col("size").alias(f"size_{end}"), F.col("short").alias(f"short_{end}")), end)
+    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    apart = F.aggregate(F.zip_with("short_a", "short_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    return pairs.where(100 * smaller >= percent * larger).where(apart * (100 + percent) <= (smaller + larger) * (100 - percent)).select("a", "b")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, items: DataFrame, percent: int) -> DataFrame:
+    """The stored ``pairs`` whose whole shingle sets are similar. Sets are made anew for their documents alone."""
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct().join(items.select("item", "digest", "mark"), "item"), "wanted-sets")
     bitmap = bitmap_of(wanted, F.col("mark"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +225,8 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(digests, pa.string()), pa.array(sets, pa.list_(pa.int64()))], ["digest", "elements"])
 
     texts = docs.select(F.encode(text_or_empty(), "UTF-8")).mapInArrow(collect, "digest string, elements array<long>")
-    return stored(texts.join(wanted, "digest").dropDuplicates(["digest"]).select("item", "elements"), "shingle-sets")
+    sets = stored(texts.join(wanted, "digest").dropDuplicates(["digest"]).select("item", "elements"), "shingle-sets")
+    return stored(verified(pairs, sets, 0, _alike(percent)), "confirmed-links")
 
 
 def linked_documents(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
@@ -230,12 +241,10 @@ def linked_documents(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame
     signed = _signed(docs, percent, True).where("item is not null").select(F.col("item").alias("digest"), "size", "mark", "short", "keys")
     items = stored(signed.dropDuplicates(["digest"]).withColumn("item", F.monotonically_increasing_id()), "shingled-items")
     members = _shared_pieces(items)
-    several = members.select("item").distinct()
-    sets = _sets(docs, items.select("item", "digest", "mark").join(several, "item"))
     first = members.where("item <> first").select(F.col("item").alias("a"), F.col("first").alias("b")).distinct()
-    links = stored(verified(first, sets, 0, _alike(percent)), "first-links")
-    rest = stored(_pairs_across_groups(members, components(links), items, percent).distinct(), "pairs-across")
-    links = links.union(verified(rest, sets, 0, _alike(percent)))
+    links = _confirmed(stored(_allowed(first, items, percent), "first-pairs"), docs, items, percent)
+    across = stored(_pairs_across_groups(members, components(links), items, percent).distinct(), "pairs-across")
+    links = links.union(_confirmed(across, docs, items, percent))
     named = items.select("item", "digest").join(components(links), "item").select(F.col("digest").alias("item"), "component")
     rows = stored(_signed(docs, percent, False).select("doc_id", "item", "size").join(named, "item", "left").withColumn("component", F.coalesce(F.col("component").cast("string"), "item")), "linked-rows")
     smallest = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"), F.count(F.lit(1)).alias("rows"))
