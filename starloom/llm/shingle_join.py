@@ -6,9 +6,9 @@ differ in a known number of shingles at most. Cut into more pieces than that, th
 sketches must agree in some piece, whatever the shingles are: documents that share a
 piece are the only ones to compare, and no link is lost.
 
-All documents that share a piece are compared with the first of them, which unites most
-groups of copies. Where documents of several groups still share a piece, these are
-compared with one another. In both steps short sketches rule out nearly all pairs, and
+All documents that share a piece are compared with four of them, which unites most groups
+of copies and is all for small groups. Where documents of several groups still share a
+piece, these are compared with one another. In both steps short sketches rule out nearly all pairs, and
 what is left is compared shingle by shingle.
 """
 
@@ -32,8 +32,8 @@ from starloom.llm.similar import components, verified
 SHINGLE_WORDS = 4
 LEAST_PERCENT = 85
 #: How much larger each size band is than the one before; bits in a piece of a sketch, and
-#: in the short sketches that are compared whole.
-BAND_GROWTH, PIECE_BITS, SHORT_BITS = 1.5, 4096, 1024
+#: at least in the short sketches that are compared whole.
+BAND_GROWTH, PIECE_BITS, LEAST_BITS = 1.5, 4096, 512
 #: Rows of a piece that are compared in one go; larger groups are cut into parts that meet in pairs.
 ROWS_TOGETHER = 4096
 
@@ -85,8 +85,10 @@ def piece_keys(elements: np.ndarray, percent: int = LEAST_PERCENT) -> np.ndarray
 
 
 def short_sketch(elements: np.ndarray) -> np.ndarray:
-    """The parity of the elements that fall on each of ``SHORT_BITS`` bits."""
-    return np.packbits(np.bincount((elements % np.uint64(SHORT_BITS)).astype(np.int64), minlength=SHORT_BITS).astype(np.uint8) & 1).view(np.int64)
+    """The parity of the elements on each of some bits, about as many as there are elements."""
+    bits = max(LEAST_BITS, 1 << (len(elements) - 1).bit_length())
+    flipped = np.bincount((elements % np.uint64(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1
+    return np.packbits(flipped, bitorder="little").view(np.int64)
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -113,14 +115,14 @@ def _signed(docs: DataFrame, percent: int, with_keys: bool) -> DataFrame:
 
 
 def _shared_pieces(items: DataFrame) -> DataFrame:
-    """(key, item, first, members) of the pieces that several items have; ``first`` is the smallest of them.
+    """(key, item, members) of the pieces that several items have.
 
     Members are counted before they are shuffled, so a piece that very many items share
     costs no task more than others.
     """
-    groups = items.select("item", F.explode("keys").alias("key")).groupBy("key").agg(F.min("item").alias("first"), F.count(F.lit(1)).alias("members"))
-    groups = stored(groups.where("members > 1"), "shared-pieces")
-    bitmap = bitmap_of(groups, F.col("key"))
+    counts = items.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("members"))
+    shared = stored(counts.where("members > 1"), "shared-pieces")
+    bitmap = bitmap_of(shared, F.col("key"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = np.frombuffer(bitmap, dtype=np.uint8)
@@ -131,7 +133,22 @@ def _shared_pieces(items: DataFrame) -> DataFrame:
             kept = perhaps_in(places, keys.view(np.uint64))
             yield pa.RecordBatch.from_arrays([pa.array(owners[kept]), pa.array(keys[kept])], ["item", "key"])
 
-    return stored(items.select("item", "keys").mapInArrow(keep, "item long, key long").join(groups, "key"), "piece-members")
+    return stored(items.select("item", "keys").mapInArrow(keep, "item long, key long").join(shared, "key"), "piece-members")
+
+
+def _first_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of each member with up to four of its piece, and the members of pieces that hold further pairs.
+
+    The four are the first and last by number and by hash. All pieces agree on the order,
+    so a large group of copies gives few different pairs.
+    """
+    by_hash = F.struct(F.xxhash64("item"), "item")
+    ends = F.array(F.min("item"), F.max("item"), F.min(by_hash)["item"], F.max(by_hash)["item"])
+    chosen = stored(members.groupBy("key").agg(F.array_distinct(ends).alias("chosen")), "chosen-members")
+    met = members.join(chosen, "key")
+    pairs = met.select("item", F.explode("chosen").alias("other")).where("item <> other").select(F.greatest("item", "other").alias("a"), F.least("item", "other").alias("b"))
+    further = met.where(F.col("members") > F.size("chosen") + 1).where(~F.array_contains("chosen", F.col("item")))
+    return pairs.distinct(), further.drop("chosen")
 
 
 def _alike(percent: int):
@@ -159,21 +176,32 @@ def _runs(batches: Iterator[pa.RecordBatch], by: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def close_pairs(items: np.ndarray, groups: np.ndarray, sizes: np.ndarray, parts: np.ndarray, shorts: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+def folded(sketches: np.ndarray) -> np.ndarray:
+    """Short sketches of half as many bits."""
+    half = sketches.shape[1] // 2
+    return sketches[:, :half] ^ sketches[:, half:]
+
+
+def close_pairs(items: np.ndarray, groups: np.ndarray, sizes: np.ndarray, parts: np.ndarray, shorts: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Pairs of different groups whose sizes and short sketches allow them to be similar.
 
     With two ``parts``, only pairs across them.
     """
     order = np.argsort(sizes, kind="stable")
-    items, groups, sizes, parts, shorts = (x[order] for x in (items, groups, sizes, parts, shorts))
-    split = parts.min() != parts.max()
-    for i in range(len(items) - 1):
-        end = np.searchsorted(sizes, 100 * sizes[i] // percent, side="right")
-        others = np.arange(i + 1, end)
-        others = others[(groups[others] != groups[i]) & ((parts[others] != parts[i]) | (not split))]
-        apart = np.bitwise_count(shorts[others] ^ shorts[i]).sum(axis=1)
-        for j in others[apart * (100 + percent) <= (sizes[others] + sizes[i]) * (100 - percent)]:
-            yield int(items[i]), int(items[j])
+    items, groups, sizes, parts = (x[order] for x in (items, groups, sizes, parts))
+    widths, split = np.array([len(shorts[i]) for i in order]), parts.min() != parts.max()
+    for width in np.unique(widths):
+        # Larger sets may have sketches twice as wide.
+        start, end, last = np.searchsorted(widths, [width, width + 1, 2 * width + 1])
+        sketches = np.stack([shorts[i] for i in order[start:end]]).view(np.uint64)
+        if last > end:
+            sketches = np.concatenate([sketches, folded(np.stack([shorts[i] for i in order[end:last]]).view(np.uint64))])
+        for i in range(start, end):
+            others = np.arange(i + 1, min(last, np.searchsorted(sizes, 100 * sizes[i] // percent, side="right")))
+            others = others[(groups[others] != groups[i]) & ((parts[others] != parts[i]) | (not split))]
+            apart = np.bitwise_count(sketches[others - start] ^ sketches[i - start]).sum(axis=1, dtype=np.int64)
+            for j in others[apart * (100 + percent) <= (sizes[others] + sizes[i]) * (100 - percent)]:
+                yield int(items[i]), int(items[j])
 
 
 def _pairs_across_groups(members: DataFrame, groups: DataFrame, items: DataFrame, percent: int) -> DataFrame:
@@ -190,7 +218,7 @@ def _pairs_across_groups(members: DataFrame, groups: DataFrame, items: DataFrame
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(batches, "run"):
             numbers = (run.column(n).to_numpy() for n in ("item", "group", "size", "part"))
-            shorts = run.column("short").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(run.num_rows, -1)
+            shorts = [sketch.values.to_numpy() for sketch in run.column("short")]
             found = list(close_pairs(*numbers, shorts, percent))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
@@ -203,7 +231,14 @@ def _allowed(pairs: DataFrame, items: DataFrame, percent: int) -> DataFrame:
     for end in "ab":
         pairs = pairs.join(items.select(F.col("item").alias(end), F.col("size").alias(f"size_{end}"), F.col("short").alias(f"short_{end}")), end)
     smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    apart = F.aggregate(F.zip_with("short_a", "short_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+
+    def narrowed(sketch: Column, other: Column) -> Column:
+        half = F.floor(F.size(sketch) / 2).cast("int")
+        return F.when(F.size(sketch) <= F.size(other), sketch).otherwise(F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y)))
+
+    short_a, short_b = F.col("short_a"), F.col("short_b")
+    flipped = F.zip_with(narrowed(short_a, short_b), narrowed(short_b, short_a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(flipped, F.lit(0), lambda total, bits: total + bits)
     return pairs.where(100 * smaller >= percent * larger).where(apart * (100 + percent) <= (smaller + larger) * (100 - percent)).select("a", "b")
 
 
@@ -241,9 +276,9 @@ def linked_documents(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame
     signed = _signed(docs, percent, True).where("item is not null").select(F.col("item").alias("digest"), "size", "mark", "short", "keys")
     items = stored(signed.dropDuplicates(["digest"]).withColumn("item", F.monotonically_increasing_id()), "shingled-items")
     members = _shared_pieces(items)
-    first = members.where("item <> first").select(F.col("item").alias("a"), F.col("first").alias("b")).distinct()
+    first, further = _first_pairs(members)
     links = _confirmed(stored(_allowed(first, items, percent), "first-pairs"), docs, items, percent)
-    across = stored(_pairs_across_groups(members, components(links), items, percent).distinct(), "pairs-across")
+    across = stored(_pairs_across_groups(further, components(links), items, percent).distinct(), "pairs-across")
     links = links.union(_confirmed(across, docs, items, percent))
     named = items.select("item", "digest").join(components(links), "item").select(F.col("digest").alias("item"), "component")
     rows = stored(_signed(docs, percent, False).select("doc_id", "item", "size").join(named, "item", "left").withColumn("component", F.coalesce(F.col("component").cast("string"), "item")), "linked-rows")
