@@ -38,11 +38,10 @@ from starloom.specs import (
 )
 
 
-def _max_id(stored: DataFrame | None, id_col: str) -> int:
-    if stored is None:
-        return -1
-    top = stored.agg(F.max(id_col)).first()[0]
-    return -1 if top is None else int(top)
+def next_id(stored: DataFrame | None, id_col: str) -> int:
+    """The id after the greatest one stored; 0 for a missing or empty table."""
+    top = None if stored is None else stored.agg(F.max(id_col)).first()[0]
+    return 0 if top is None else int(top) + 1
 
 
 # -- dimensions ---------------------------------------------------------------
@@ -153,7 +152,7 @@ def load_dimension(
     instance by :func:`fused_members`) instead of deriving them from ``source``.
     """
     stored = warehouse.read(spark, spec.name)
-    start = _max_id(stored, spec.id_column) + 1
+    start = next_id(stored, spec.id_column)
     if members is None:
         members = dimension_members(source, spec)
     fresh = new_members(members, stored, spec).persist(StorageLevel.MEMORY_AND_DISK)
@@ -242,7 +241,7 @@ def append_fact_rows(spark: SparkSession, rows: DataFrame, spec: FactSpec, wareh
     fresh = rows
     if stored is not None:
         fresh = rows.exceptAll(align_schema(stored, rows))
-    numbered = number_rows(fresh, spec.id_column, start=_max_id(stored, spec.id_column) + 1)
+    numbered = number_rows(fresh, spec.id_column, start=next_id(stored, spec.id_column))
     if numbered.count == 0 and stored is not None:
         return 0
     warehouse.append(numbered.rows.select(*spec.output_columns), spec.name, stored)

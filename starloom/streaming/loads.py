@@ -3,11 +3,10 @@
 Every query keeps a checkpoint, so a restart resumes after the last committed
 batch without losing or repeating rows:
 
-* lab test facts: each micro-batch is resolved against dimensions stored before
-  the stream started and written with a dynamic overwrite of its own
-  ``batch_id`` partition, so a replayed batch replaces its earlier attempt.
-  Row ids are ``batch_id * 2**36 + dense position``, distinct over all batches,
-  assigned where the batch's files are read.
+* facts: each micro-batch is resolved against dimensions stored before the stream
+  started and committed under the stream's own id and the batch's number, so a batch
+  that is delivered again adds nothing. Its files lie beside those of batch loads and
+  other streams. Row ids go on from the greatest one stored.
 * dimension members: each micro-batch appends the keys the stored table lacks
   (null-safe anti join), so a replay finds its members already stored.
 * re-delivered documents: streaming deduplication on ``doc_id`` keeps every seen
@@ -17,21 +16,22 @@ batch without losing or repeating rows:
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators.keys import number_rows
-from starloom.operators.load import fact_source_rows, load_dimension, resolve_fact, row_counts, stored_dimensions
+from starloom.operators.load import fact_source_rows, load_dimension, next_id, resolve_fact, row_counts, stored_dimensions
 from starloom.plans import hospital
 from starloom.plans.jobs import fresh_warehouse
 from starloom.plans.loads import load_dimensions
+from starloom.sources.commits import CommitLog
 from starloom.sources.documents import SourceCatalog
 from starloom.sources.warehouse import Warehouse
 from starloom.specs import DimensionSpec, FactSpec
 
-BATCH_ID_BITS = 36
-
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -39,6 +39,26 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream of a checkpoint folder when it first started."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def append_fact_batch(
+    spark: SparkSession, batch: DataFrame, spec: FactSpec, warehouse: Warehouse, commit: str, dims: dict[str, DataFrame], counts: dict[str, int]
+) -> bool:
+    """Append the fact rows of one batch of documents, once for each commit name; whether it did.
+
+    Writers of one table take turns: ids follow the greatest one stored when the batch starts.
+    """
+    log = CommitLog(spark, warehouse.table_path(spec.name))
+    if log.is_known(commit):
+        return False
+    numbered = number_rows(fact_source_rows(batch, spec), spec.id_column, start=next_id(warehouse.read(spark, spec.name), spec.id_column))
+    rows = resolve_fact(numbered.rows, spec, dims, hospital.DIMENSIONS, dimension_rows=counts, extra={spec.id_column: F.col(spec.id_column)})
+    return log.commit(rows.select(*spec.output_columns), commit)
+
+
 def start_fact_stream(
     spark: SparkSession,
     stream: DataFrame,
@@ -48,19 +68,15 @@ def start_fact_stream(
     *,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append fact rows for every arriving document of ``spec``'s source."""
+    """Append fact rows for every arriving document of ``spec``'s source.
+
+    The table may hold rows of batch loads and of other streams.
+    """
     dims = stored_dimensions(spark, warehouse, sorted({c.dimension for c in spec.lookups}))
     counts = row_counts(dims)
-    path = warehouse.table_path(spec.name)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Ids start at the batch's own range, so a replayed batch gets the same ones.
-        numbered = number_rows(fact_source_rows(batch, spec), spec.id_column, start=batch_id << BATCH_ID_BITS)
-        rows = resolve_fact(numbered.rows, spec, dims, hospital.DIMENSIONS, dimension_rows=counts,
-                            extra={spec.id_column: F.col(spec.id_column)})
-        out = rows.select(*spec.output_columns).withColumn("batch_id", F.lit(batch_id))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
+        append_fact_batch(spark, batch, spec, warehouse, f"{stream_id(spark, checkpoint)}-{batch_id}", dims, counts)
 
     return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
@@ -91,7 +107,8 @@ def start_dedup_stream(
 
 
 # -- jobs over a folder of collections ----------------------------------------------
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until a stream has read all that is there; raise what stopped it."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -104,7 +121,7 @@ def lab_test_fact_stream(spark: SparkSession, source_dir: str, max_files_per_tri
     wh = fresh_warehouse(spark, "stream_lab_test_facts")
     load_dimensions(spark, sources, wh, sorted({c.dimension for c in spec.lookups}))
     stream = sources.read_stream(spark, spec.source, max_files_per_trigger)
-    _run(start_fact_stream(spark, stream, spec, wh, wh.table_path("_checkpoints/" + spec.name)))
+    run_to_end(start_fact_stream(spark, stream, spec, wh, wh.table_path("_checkpoints/" + spec.name)))
     return spark.read.parquet(wh.table_path(spec.name)).select(*spec.output_columns)
 
 
@@ -114,7 +131,7 @@ def status_member_stream(spark: SparkSession, source_dir: str, max_files_per_tri
     spec = hospital.STATUS
     wh = fresh_warehouse(spark, "stream_dimension_members")
     stream = sources.read_stream(spark, spec.source, max_files_per_trigger)
-    _run(start_member_stream(spark, stream, spec, wh, wh.table_path("_checkpoints/" + spec.name)))
+    run_to_end(start_member_stream(spark, stream, spec, wh, wh.table_path("_checkpoints/" + spec.name)))
     return wh.read(spark, spec.name).select(*spec.output_columns)
 
 
@@ -124,6 +141,6 @@ def invoice_line_dedup_stream(spark: SparkSession, source_dir: str, max_files_pe
     wh = fresh_warehouse(spark, "stream_invoice_line_dedup")
     stream = sources.read_stream(spark, "invoice_lines", max_files_per_trigger)
     path = wh.table_path("invoice_lines_once")
-    _run(start_dedup_stream(stream, ["doc_id"], path, wh.table_path("_checkpoints/invoice_lines_once")))
+    run_to_end(start_dedup_stream(stream, ["doc_id"], path, wh.table_path("_checkpoints/invoice_lines_once")))
     return spark.read.parquet(path)
 
