@@ -14,11 +14,13 @@ The Spark session comes from the environment (``spark-submit`` settings);
 from __future__ import annotations
 
 import argparse
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from starloom.plans import hospital
 from starloom.plans.loads import load_dimensions, load_facts, load_warehouse, report
+from starloom.plans.model_file import load_model
 from starloom.plans.reports import dangling_ids, lookup_misses
 from starloom.sources.documents import SourceCatalog
 from starloom.sources.warehouse import Warehouse
@@ -26,8 +28,8 @@ from starloom.sources.warehouse import Warehouse
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="starloom", description="Load documents into a star-schema warehouse.")
-    p.add_argument("command", choices=["load-warehouse", "load-dimensions", "load-facts", "audit"])
-    p.add_argument("--sources", required=True, help="folder holding the source collections")
+    p.add_argument("command", choices=["load-warehouse", "load-dimensions", "load-facts", "load-model", "audit"])
+    p.add_argument("--sources", required=True, help="folder holding the source collections; for load-model the JSON file")
     p.add_argument("--format", default="parquet", help="Spark data source format of the collections")
     p.add_argument("--suffix", default=None, help="file suffix of a collection (default: the format)")
     p.add_argument("--warehouse", help="warehouse folder (Parquet tables)")
@@ -50,8 +52,12 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"starloom {args.command}").getOrCreate()
-    sources = SourceCatalog(args.sources, fmt=args.format, suffix=args.suffix)
     wh = _warehouse(args)
+    if args.command == "load-model":
+        wh = replace(wh, schemas={})
+        report(spark, load_model(spark, args.sources, wh)).show(100, truncate=False)
+        return
+    sources = SourceCatalog(args.sources, fmt=args.format, suffix=args.suffix)
     if args.command == "load-warehouse":
         out = load_warehouse(spark, sources, wh)
     elif args.command == "load-dimensions":

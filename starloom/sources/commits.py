@@ -22,9 +22,10 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.sources.files import hadoop_path, read_text, write_new
+
 
 @dataclass(frozen=True)
 class CommitLog:
@@ -34,30 +35,20 @@ class CommitLog:
     folder: str
 
     def _path(self, *parts: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path("/".join([self.folder.rstrip("/"), *parts]))
+        return hadoop_path(self.spark, "/".join([self.folder.rstrip("/"), *parts]))[0]
 
     def _files(self):
-        return self._path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return hadoop_path(self.spark, self.folder)[1]
 
     def _names(self, *parts: str) -> list[str]:
         path, files = self._path(*parts), self._files()
         return sorted(s.getPath().getName() for s in files.listStatus(path)) if files.exists(path) else []
 
-    def _write_new(self, text: str, *parts: str) -> bool:
-        """Writes a small file unless there is one of that name."""
-        try:
-            out = self._files().create(self._path(*parts), False)
-        except Py4JJavaError as error:
-            if self._files().exists(self._path(*parts)):
-                return False
-            raise error
-        out.write(bytearray(text.encode()))
-        out.close()
-        return True
+    def _write_new(self, text: str, name: str) -> bool:
+        return write_new(self.spark, f"{self.folder.rstrip('/')}/_commits/{name}", text)
 
     def _claim(self, commit: str) -> dict:
-        path = self._path("_commits", f"{commit}.claim")
-        return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(self._files().open(path), "UTF-8"))
+        return json.loads(read_text(self.spark, f"{self.folder.rstrip('/')}/_commits/{commit}.claim"))
 
     def commits(self) -> list[str]:
         """Names of the commits that are done."""
@@ -74,7 +65,7 @@ class CommitLog:
             target = self._path(f"{commit}-{name}")
             if name.startswith("part-") and not files.rename(self._path("_attempts", claim["attempt"], name), target) and not files.exists(target):
                 raise OSError(f"can't move {name} of commit {commit} into the table")
-        self._write_new("", "_commits", f"{commit}.done")
+        self._write_new("", f"{commit}.done")
 
     def finish_claimed(self) -> None:
         """Completes commits whose writer stopped after its claim."""
@@ -97,6 +88,6 @@ class CommitLog:
             return False
         attempt = f"{commit}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder.rstrip('/')}/_attempts/{attempt}")
-        mine = self._write_new(json.dumps({"attempt": attempt, "replaces": list(replaces)}), "_commits", f"{commit}.claim")
+        mine = self._write_new(json.dumps({"attempt": attempt, "replaces": list(replaces)}), f"{commit}.claim")
         self._finish(commit)
         return mine
