@@ -11,10 +11,11 @@ import json
 import os
 import re
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
@@ -22,6 +23,10 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPLIT_PATTERN_SINGLE_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
 _SPACE_RUN = re.compile(r"\s\s")
+#: The look-ahead over a white-space run takes stack room for each character. Longer runs
+#: than this go to the slower library, which needs none.
+LONGEST_RUN = 100_000
+_LONG_RUN = re.compile(rf"\s{{{LONGEST_RUN}}}")
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -41,6 +46,7 @@ class TokenCodec:
     """Encodes and decodes texts of one vocabulary."""
 
     def __init__(self, vocabulary_json: str):
+        self.vocabulary_json = vocabulary_json
         spec = json.loads(vocabulary_json)
         symbols = _byte_of_symbol()
         ids = spec["model"]["vocab"]
@@ -57,8 +63,18 @@ class TokenCodec:
             for pattern in (SPLIT_PATTERN, SPLIT_PATTERN_SINGLE_SPACES)
         )
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The same vocabulary in the ``tokenizers`` library."""
+        tokenizer = Tokenizer.from_str(self.vocabulary_json)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, text: str) -> list[int]:
         """The ids of the whole text, without added special tokens."""
+        if len(text) >= LONGEST_RUN and _LONG_RUN.search(text):
+            return self.library.encode(text, add_special_tokens=False).ids
         ranks = self.any_spaces if _SPACE_RUN.search(text) else self.single_spaces
         if any(token in text for token in self.special):
             return ranks.encode(text, allowed_special="all")

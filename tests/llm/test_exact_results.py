@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from starloom.llm import chunk_codec, exact_dedup, packing, passage_dedup, personal_data, vector_search, web_archive, zip_archive
 from starloom.llm.corpus import shared_folder, stored
 from starloom.llm.suffix_array import common_prefixes, suffix_array
-from starloom.llm.tokens import VOCABULARY_FILE, vocabulary
+from starloom.llm.tokens import VOCABULARY_FILE, codec, vocabulary
 
 
 def by_text(rows) -> list[tuple]:
@@ -91,6 +91,12 @@ def test_round_trips(odd_docs, odd_texts, tokenizer):
     assert got.agg(F.sum("n_reused")).first()[0] > 0
 
 
+def test_very_long_white_space(tokenizer):
+    encoder = chunk_codec.ChunkEncoder(codec(vocabulary()))
+    for text in (" " * 2_000_000, "a" + "\n" * 2_000_000 + " b", "x" + " \n\t\u3000" * 500_000 + "y", "word " * 30_000 + " " * 100_001 + "end"):
+        assert encoder.encode(text).tolist() == encoder.tokens.encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_suffix_array_of_repetitive_texts():
     for text in (b"a", b"aaaa", b"abab" * 5, b"mississippi", b"ba" * 3 + b"bb", bytes(range(40)) * 2):
         data = np.frombuffer(text, dtype=np.uint8)
