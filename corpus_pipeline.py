@@ -7,6 +7,8 @@ so a lost executor or a stopped run costs one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from starloom.llm.tokens import vocabulary
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learnt from ``labels``, doesn't reject."""
-    return toxicity.scored_documents(docs, table(spark, sf_dir, "labels")).where("predicted = 0").select(docs.columns)
+    return _apart(docs, lambda texts: toxicity.scored_documents(texts, table(spark, sf_dir, "labels")).where("predicted = 0"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +34,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with personal data replaced by marks of its kind."""
-    found = personal_data.find_personal_data(docs)
-    return _counted(found.withColumn("text", personal_data.masked(F.col("text"), F.col("personal_data"))).select(docs.columns))
+
+    def mask(texts: DataFrame) -> DataFrame:
+        found = personal_data.find_personal_data(texts)
+        return found.withColumn("text", personal_data.masked(F.col("text"), F.col("personal_data")))
+
+    return _counted(_apart(docs, mask))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,6 +47,12 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing.pack_pieces(stored(packing.token_pieces(docs, vocabulary()), "token-pieces"))
 
 
+def _apart(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work`` done on ``doc_id`` and ``text``, while other columns keep out of the way of those that it adds."""
+    renamed = {name: f"_own_{place}" for place, name in enumerate(docs.columns) if name not in ("doc_id", "text")}
+    return work(docs.withColumnsRenamed(renamed)).select(*[F.col(renamed.get(name, name)).alias(name) for name in docs.columns])
+
+
 def _counted(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars``, where it has that column, as long as the text now is."""
     if "n_chars" not in docs.columns:
