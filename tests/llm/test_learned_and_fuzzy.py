@@ -103,3 +103,14 @@ def test_pipeline(spark):
     pieces = corpus_pipeline.STAGES[-1][1](spark, kept, folder).groupBy("doc_id").agg(F.sum("length")).collect()
     sizes = defaultdict(int, map(tuple, pieces))
     assert set(sizes) == {r.doc_id for r in kept.select("doc_id").collect()}
+
+
+def test_pipeline_leaves_columns_of_its_own_names_alone(spark):
+    """Stages that add columns return the values that the documents had under those names."""
+    own = {"score": 7.5, "held_out": "mine", "predicted": 3, "personal_data": "none", "n_chars": 1}
+    rows = [(i, prose(i, 30) + " write to made.up@mail.example", *own.values()) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score double, held_out string, predicted int, personal_data string, n_chars long")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.mask_personal_data):
+        found = stage(spark, docs, data_dir("sf0.01"))
+        assert found.columns == docs.columns and found.count() == 20
+        assert found.select("score", "held_out", "predicted", "personal_data").distinct().collect() == [(7.5, "mine", 3, "none")]
