@@ -20,4 +20,5 @@ def meetings(data: DataFrame, asked: DataFrame, on: list[str] | None = None) ->
     parts = max(1, data.count())
     dealt = data.withColumn("_part", F.pmod(F.xxhash64("block"), F.lit(parts)).cast("int"))
     copied = asked.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return dealt.join(copied, [*(on or []), "_part"]).drop("_part")
+    # The copies grow with the data, so they are dealt out to their parts and never broadcast.
+    return dealt.join(copied.hint("merge"), [*(on or []), "_part"]).drop("_part")
