@@ -36,6 +36,8 @@ LEAST_PERCENT = 85
 BAND_GROWTH, PIECE_BITS, LEAST_BITS = 1.5, 4096, 512
 #: Rows of a piece that are compared in one go; larger groups are cut into parts that meet in pairs.
 ROWS_TOGETHER = 4096
+#: Orders of pieces by which a pair finds the one piece to be named in.
+ORDERS = 6
 
 _SIGNED = "doc_id long, item string, size long, mark long, short array<long>, keys array<long>"
 
@@ -71,7 +73,8 @@ def piece_keys(elements: np.ndarray, percent: int = LEAST_PERCENT) -> np.ndarray
 
     A piece is told by the exclusive or of its bits' hashes, in which bits flipped twice
     cancel out. Similar sets agree in more pieces than may be left out. Empty pieces say
-    little and are left out, unless there are more of them than that.
+    little and are left out if there are fewer of them than that, so that similar sets
+    always have two keys in common.
     """
     keys = []
     for number in bands_of(len(elements), percent):
@@ -80,7 +83,7 @@ def piece_keys(elements: np.ndarray, percent: int = LEAST_PERCENT) -> np.ndarray
         content = np.zeros(pieces, dtype=np.uint64)
         np.bitwise_xor.at(content, (bits // np.uint64(PIECE_BITS)).astype(np.int64), mixed(bits + np.uint64(1)))
         own = mixed(content + mixed(np.arange(pieces, dtype=np.uint64) + np.uint64((number + 1) << 32)))
-        keys.append(own[content != 0] if np.count_nonzero(content == 0) <= spare else own)
+        keys.append(own[content != 0] if np.count_nonzero(content == 0) < spare else own)
     return np.concatenate(keys) if keys else np.empty(0, dtype=np.uint64)
 
 
@@ -140,15 +143,18 @@ def _first_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) of each member with up to four of its piece, and the members of pieces that hold further pairs.
 
     The four are the first and last by number and by hash. All pieces agree on the order,
-    so a large group of copies gives few different pairs.
+    so a large group of copies gives few different pairs. Similar sets share two pieces:
+    a pair that comes up once is left out, because it is either unlike or met again among
+    the further pairs.
     """
     by_hash = F.struct(F.xxhash64("item"), "item")
     ends = F.array(F.min("item"), F.max("item"), F.min(by_hash)["item"], F.max(by_hash)["item"])
     chosen = stored(members.groupBy("key").agg(F.array_distinct(ends).alias("chosen")), "chosen-members")
     met = members.join(chosen, "key")
-    pairs = met.select("item", F.explode("chosen").alias("other")).where("item <> other").select(F.greatest("item", "other").alias("a"), F.least("item", "other").alias("b"))
+    once = (F.col("item") > F.col("other")) | ~F.array_contains("chosen", F.col("item"))  # two chosen members meet once
+    pairs = met.select("item", "chosen", F.explode("chosen").alias("other")).where("item <> other").where(once).select(F.greatest("item", "other").alias("a"), F.least("item", "other").alias("b"))
     further = met.where(F.col("members") > F.size("chosen") + 1).where(~F.array_contains("chosen", F.col("item")))
-    return pairs.distinct(), further.drop("chosen")
+    return pairs.groupBy("a", "b").count().where("count > 1").drop("count"), further.drop("chosen")
 
 
 def _alike(percent: int):
@@ -182,13 +188,25 @@ def folded(sketches: np.ndarray) -> np.ndarray:
     return sketches[:, :half] ^ sketches[:, half:]
 
 
-def close_pairs(items: np.ndarray, groups: np.ndarray, sizes: np.ndarray, parts: np.ndarray, shorts: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+def named_here(lows: np.ndarray, own: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Whether a pair is to be named in this piece, for the ``lows`` of several items beside one's ``own``.
+
+    ``lows`` are the smallest hashes of an item's pieces in several orders, ``key`` those
+    of this piece. A pair is named in the first piece that is the smallest for both; if
+    there is none, in every piece that it shares.
+    """
+    same = lows == own
+    return ~same.any(axis=1) | (own == key)[same.argmax(axis=1)]
+
+
+def close_pairs(items: np.ndarray, groups: np.ndarray, sizes: np.ndarray, parts: np.ndarray, shorts: list[np.ndarray], lows: np.ndarray, key: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Pairs of different groups whose sizes and short sketches allow them to be similar.
 
-    With two ``parts``, only pairs across them.
+    With two ``parts``, only pairs across them. ``lows`` and ``key`` spare repeats (see
+    ``named_here``).
     """
     order = np.argsort(sizes, kind="stable")
-    items, groups, sizes, parts = (x[order] for x in (items, groups, sizes, parts))
+    items, groups, sizes, parts, lows = (x[order] for x in (items, groups, sizes, parts, lows))
     widths, split = np.array([len(shorts[i]) for i in order]), parts.min() != parts.max()
     for width in np.unique(widths):
         # Larger sets may have sketches twice as wide.
@@ -199,6 +217,7 @@ def close_pairs(items: np.ndarray, groups: np.ndarray, sizes: np.ndarray, parts:
         for i in range(start, end):
             others = np.arange(i + 1, min(last, np.searchsorted(sizes, 100 * sizes[i] // percent, side="right")))
             others = others[(groups[others] != groups[i]) & ((parts[others] != parts[i]) | (not split))]
+            others = others[named_here(lows[others], lows[i], key)]
             apart = np.bitwise_count(sketches[others - start] ^ sketches[i - start]).sum(axis=1, dtype=np.int64)
             for j in others[apart * (100 + percent) <= (sizes[others] + sizes[i]) * (100 - percent)]:
                 yield int(items[i]), int(items[j])
@@ -213,13 +232,16 @@ def _pairs_across_groups(members: DataFrame, groups: DataFrame, items: DataFrame
     # Every part of a large group meets every other, and itself.
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
     run = F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other"))
-    rows = met.select(run.alias("run"), "item", "group", "part").join(items.select("item", "size", "short"), "item")
+    hashes = [F.xxhash64("key", F.lit(order)) for order in range(ORDERS)]
+    smallest = dealt.groupBy("item").agg(F.array(*[F.min(h) for h in hashes]).alias("lows"))
+    rows = met.select(run.alias("run"), "item", "group", "part", F.array(*hashes).alias("hashes")).join(smallest, "item").join(items.select("item", "size", "short"), "item")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(batches, "run"):
             numbers = (run.column(n).to_numpy() for n in ("item", "group", "size", "part"))
             shorts = [sketch.values.to_numpy() for sketch in run.column("short")]
-            found = list(close_pairs(*numbers, shorts, percent))
+            lows, hashes = (run.column(n).combine_chunks().flatten().to_numpy().reshape(-1, ORDERS) for n in ("lows", "hashes"))
+            found = list(close_pairs(*numbers, shorts, lows, hashes[0], percent))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
 

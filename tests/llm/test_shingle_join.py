@@ -60,7 +60,7 @@ def test_family_on_one_template(spark, monkeypatch):
     assert sorted(map(tuple, join.linked_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str) == want
 
 
-def test_similar_sets_share_a_key():
+def test_similar_sets_share_two_keys():
     draw = np.random.default_rng(6)
     for size in [*range(6, 60), 100, 333, 1000, 5000]:
         for _ in range(8):
@@ -70,7 +70,7 @@ def test_similar_sets_share_a_key():
             whole = draw.integers(0, 2**63, size=union).astype(np.uint64)
             a, b = whole[: union - left], np.concatenate([whole[: union - apart], whole[union - left :]])
             assert 100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b))
-            assert np.array_equal(np.sort(a), np.sort(b)) or np.intersect1d(join.piece_keys(a), join.piece_keys(b)).size
+            assert np.array_equal(np.sort(a), np.sort(b)) or np.intersect1d(join.piece_keys(a), join.piece_keys(b)).size >= 2
 
 
 def test_no_rows(odd_docs):
