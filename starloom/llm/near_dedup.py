@@ -5,7 +5,7 @@ is its count, each time in a random register; a register keeps its first arrival
 A shingle stops when its next arrival comes after every register's. Two documents
 agree in a register with a probability equal to the probability Jaccard
 similarity of their shingles. Registers are banded into buckets, and pairs from
-one bucket are confirmed on the full shingle sets.
+one bucket are confirmed on the full shingle sets, however large the bucket is.
 """
 
 from __future__ import annotations
@@ -15,15 +15,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import stored, table, text_or_empty
-from starloom.llm.similar import candidate_pairs, components, verified
+from starloom.llm.set_links import digest_of, links_between, mark_of, short_sketch
+from starloom.llm.similar import components
 
 SHINGLE_WORDS = 5
-LEAST_SIMILARITY = 0.8
+LEAST_PERCENT = 80
 #: 10 bands of 3 registers find 99.9 % of the pairs with similarity 0.8.
 BANDS, BAND_REGISTERS = 10, 3
 #: Documents whose signatures are computed together.
@@ -103,54 +103,51 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def signatures(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, ``item`` (a digest of its words, null without any) and its bucket ``keys``."""
+def shingle_set(text: bytes) -> np.ndarray:
+    """Sorted hashes of a text's distinct shingles."""
+    return np.unique(shingles(word_hashes(text.decode())))
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch.slice(at, DOCS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, DOCS_AT_ONCE)):
-            words = [word_hashes(text.as_py()) for text in part.column(1)]
-            items = [xxhash.xxh3_128_hexdigest(w.tobytes()) if len(w) else None for w in words]
-            found = iter(band_keys(signatures_of([np.unique(shingles(w), return_counts=True) for w in words])))
-            keys = [own if item else None for item, own in zip(items, found)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(items, pa.string()), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "item", "keys"])
 
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(sign, "doc_id long, item string, keys array<long>")
+_SIGNED = pa.schema(
+    [("doc_id", pa.int64()), ("digest", pa.string()), ("size", pa.int64()), ("mark", pa.int64()), ("short", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))]
+)
+
 
+def signatures(docs: DataFrame) -> DataFrame:
+    """Per row: doc_id, the ``digest`` of its shingle set with size and sketch, and its bucket ``keys``.
 
-def _shingle_sets(docs: DataFrame) -> DataFrame:
-    """Per row: ``item`` and the 32-bit hashes of its shingles."""
+    All but ``doc_id`` is null for a text without words.
+    """
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            items, sets = [], []
-            for text in batch.column(0):
-                words = word_hashes(text.as_py())
-                items.append(xxhash.xxh3_128_hexdigest(words.tobytes()))
-                sets.append(np.unique(shingles(words).astype(np.uint32)).view(np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array(items, pa.string()), pa.array(sets, pa.list_(pa.int32()))], ["item", "elements"])
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(at, DOCS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, DOCS_AT_ONCE)):
+            sets = [np.unique(shingles(word_hashes(text.as_py())), return_counts=True) for text in part.column(1)]
+            rows = []
+            for doc_id, (elements, _), keys in zip(part.column(0).to_pylist(), sets, band_keys(signatures_of(sets))):
+                digest = digest_of(elements)
+                known = (digest.hex(), len(elements), mark_of(digest), short_sketch(elements), keys) if len(elements) else (None,) * 5
+                rows.append((doc_id, *known))
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SIGNED)], schema=_SIGNED)
 
-    return docs.select(text_or_empty().alias("text")).mapInArrow(collect, "item string, elements array<int>")
+    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    return rows.mapInArrow(sign, "doc_id long, digest string, size long, mark long, short array<long>, keys array<long>")
 
 
-def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """One row per row of ``docs`` with its group of near duplicates.
 
     Documents are linked when the sets of their five-word shingles (case and
-    punctuation aside) have a Jaccard similarity of at least ``least``; groups are
+    punctuation aside) share at least ``percent`` of their union; groups are
     the connected documents. The smallest ``doc_id`` of a group stays (``keep_id``).
     Rows repeating that id within the group share its fate. A text without words
     is a group of its own, as is a row without an id whose group has no other.
     """
     signed = stored(signatures(docs), "signatures")
-    distinct = signed.where("item is not null").groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
-    pairs = candidate_pairs(distinct.select("item", "keys"))
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
-    ids = signed.join(needed, "item").groupBy("item").agg(F.min("doc_id").alias("_wanted"))
-    ids = stored(ids, "wanted-documents")
-    texts = docs.select("doc_id", "text").join(ids.select("_wanted").distinct(), F.col("doc_id").eqNullSafe(F.col("_wanted")), "left_semi")
-    sets = stored(_shingle_sets(texts).join(ids, "item", "left_semi").dropDuplicates(["item"]), "shingle-sets")
-    groups = components(verified(pairs, sets, least))
-    members = stored(signed.select("doc_id", "item").join(groups, "item", "left").select("doc_id", F.coalesce("component", "item").alias("group")), "members")
+    distinct = signed.where("digest is not null").drop("doc_id").dropDuplicates(["digest"])
+    items = stored(distinct.withColumn("item", F.monotonically_increasing_id()), "signed-items")
+    groups = components(links_between(items, docs, shingle_set, percent))
+    named = items.select("digest", "item").join(groups, "item").select("digest", F.col("component").cast("string").alias("component"))
+    members = stored(signed.select("doc_id", "digest").join(named, "digest", "left").select("doc_id", F.coalesce("component", "digest").alias("group")), "members")
     sizes = members.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("_keep"), F.count(F.lit(1)).alias("_size"))
     several = stored(sizes.where("_size > 1"), "group-sizes")
     keep = F.coalesce("_keep", "doc_id")
@@ -159,9 +156,9 @@ def near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFra
     )
 
 
-def without_near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """``docs`` less the rows whose group of near duplicates has a smaller ``doc_id``."""
-    dropped = near_duplicates(docs, least).where("not kept").select("doc_id").distinct()
+    dropped = near_duplicates(docs, percent).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -44,6 +45,21 @@ def test_near_duplicates(spark):
     assert got == {i: groups.index(g) for i, g in enumerate(groups)}
 
 
+def test_family_on_one_template(spark):
+    """2,000 texts, each similar to one partner by 0.81 and to the others by 0.76 at most; made up for the test."""
+    base, texts = prose(3, 150).split(), []
+    for pair in range(1000):
+        own = [f"p{pair}x{i}" if i in (10, 40, 70, 100) else word for i, word in enumerate(base)]
+        texts += [" ".join(own), " ".join("other" if i in (120, 130, 140) else word for i, word in enumerate(own))]
+    got = [r.keep_id for r in near_dedup.near_duplicates(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert sum(a == b for a, b in zip(got[::2], got[1::2])) >= 990
+    assert len(set(got)) >= 1000
+
+
+def test_no_documents(spark, odd_docs):
+    assert near_dedup.near_duplicates(odd_docs.where("false")).collect() == []
+
+
 def test_signatures_estimate_probability_similarity():
     elements = near_dedup._mixed(np.arange(1000, dtype=np.uint64))
     a, b = near_dedup.signatures_of([(elements[:900], np.ones(900)), (elements[100:], np.ones(900))], registers=3000)

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from starloom.llm import shingle_join as join
+from starloom.llm import set_links, shingle_join as join
 from tests.llm.conftest import prose
 
 
@@ -49,7 +49,7 @@ def test_equal_to_comparing_all_pairs(spark, odd_docs, odd_texts):
 
 def test_family_on_one_template(spark, monkeypatch):
     """Texts that all share most of their words, each with one true partner."""
-    monkeypatch.setattr(join, "ROWS_TOGETHER", 50)  # so that large groups are cut into parts
+    monkeypatch.setattr(set_links, "ROWS_TOGETHER", 50)  # so that large groups are cut into parts
     base, rows = prose(3, 150).split(), []
     for pair in range(150):
         chosen = random.Random(pair)
