@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import stored, table, text_or_empty
@@ -109,12 +109,12 @@ def _equal_strings(pieces: list[tuple[str, bytes]], length: int) -> Iterator[tup
 
 
 def _parts(pieces: DataFrame, length: int, starts: int) -> DataFrame:
-    """Parts (piece, core, part, at, to) of pieces (piece, before, data): digests, first and last start."""
+    """Parts (piece, once, core, part, at, to) of pieces (piece, once, before, data): digests, first and last start."""
     last = F.octet_length("data") - length
     numbered = pieces.withColumn("_n", F.explode(F.sequence(F.floor((F.col("before") - last) / starts), F.floor(F.col("before") / starts))))
     core_at = F.col("before") - F.col("_n") * starts
-    bounds = numbered.select("piece", "data", core_at.alias("_core"), F.greatest(core_at - starts + 1, F.lit(0)).alias("at"), F.least(core_at, last).alias("to"))
-    return bounds.select("piece", F.md5(_bytes("_core", length - starts + 1)).alias("core"), F.md5(_bytes("at", F.col("to") - F.col("at") + length)).alias("part"), "at", "to")
+    bounds = numbered.select("piece", "once", "data", core_at.alias("_core"), F.greatest(core_at - starts + 1, F.lit(0)).alias("at"), F.least(core_at, last).alias("to"))
+    return bounds.select("piece", "once", F.md5(_bytes("_core", length - starts + 1)).alias("core"), F.md5(_bytes("at", F.col("to") - F.col("at") + length)).alias("part"), "at", "to")
 
 
 def _bytes(start: str, size: int | Column) -> Column:
@@ -150,11 +150,14 @@ def _counted(parts: DataFrame, length: int) -> DataFrame:
     each = parts.withColumn("at", F.explode(F.sequence(F.lit(0), F.octet_length("data") - length)))
     strings = stored(each.select("part", F.col("at").cast("long").alias("from"), F.md5(_bytes("at", length)).alias("string")), "strings")
     repeated = stored(strings.groupBy("string").count().where("count > 1").select("string"), "repeated-strings")
-    return strings.join(repeated, "string").select("part", "from", F.col("from").alias("to"))
+    # Neighbouring starts make one run: their places less their ranks are equal.
+    run = F.col("from") - F.dense_rank().over(Window.partitionBy("part").orderBy("from"))
+    found = strings.join(repeated, "string").withColumn("run", run)
+    return found.groupBy("part", "run").agg(F.min("from").alias("from"), F.max("from").alias("to")).drop("run")
 
 
 def _repeated_in_pieces(pieces: DataFrame, length: int, together: int) -> DataFrame:
-    """Runs of starts (piece, from, to) of strings that several of the distinct ``pieces`` hold."""
+    """Runs of starts (piece, from, to), in pieces seen ``once``, of strings that several of the distinct ``pieces`` hold."""
     parts = stored(_parts(pieces, length, min(PART_STARTS, length - GRAM + 1)), "parts")
     one = F.min(F.struct("piece", "at", "to")).alias("one")
     kinds = stored(parts.groupBy("core", "part").agg(F.count(F.lit(1)).alias("times"), one), "part-kinds")
@@ -165,7 +168,7 @@ def _repeated_in_pieces(pieces: DataFrame, length: int, together: int) -> DataFr
     cut = stored(cut.select("core", "part", "unlike", _bytes("at", F.col("to") - F.col("at") + length).alias("data")), "unlike-parts")
     few, many = cut.where(F.col("unlike") <= together), cut.where(F.col("unlike") > together)
     runs = whole.union(_compared(few.select("core", "part", "data"), length)).union(_counted(many.select("part", "data"), length))
-    found = parts.select("piece", "part", "at").join(stored(runs, "equal-strings"), "part")
+    found = parts.where("once").select("piece", "part", "at").join(stored(runs, "equal-strings"), "part")
     return found.select("piece", (F.col("at") + F.col("from")).alias("from"), (F.col("at") + F.col("to")).alias("to"))
 
 
@@ -176,22 +179,24 @@ def repeated_starts(docs: DataFrame, length: int, together: int = PARTS_TOGETHER
     kinds = stored(kinds, "stretch-kinds")
     unlike = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     # One occurrence of each stretch that shares its anchor with another one, with its bytes.
-    wanted = kinds.join(stored(unlike.select("anchor"), "shared-anchors"), "anchor").select("anchor", "digest", "row_key")
-    places = found.join(wanted, ["anchor", "digest", "row_key"]).groupBy("digest", "row_key").agg(F.min(F.struct("first", "last", "before")).alias("at"))
-    by_text = places.groupBy("row_key").agg(F.collect_list(F.struct("digest", "at.first", "at.last", "at.before")).alias("places"))
+    wanted = kinds.join(stored(unlike.select("anchor"), "shared-anchors"), "anchor").select("anchor", "digest", "row_key", (F.col("times") == 1).alias("once"))
+    places = found.join(wanted, ["anchor", "digest", "row_key"]).groupBy("digest", "row_key", "once").agg(F.min(F.struct("first", "last", "before")).alias("at"))
+    places = stored(places, "stretch-places")
+    by_text = places.groupBy("row_key").agg(F.collect_list(F.struct("digest", "once", "at.first", "at.last", "at.before")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, some in zip(batch.column(0), batch.column(1)):
                 data, some = text.as_py().encode(), some.as_py()
                 yield pa.RecordBatch.from_pydict(
-                    {"piece": [p["digest"] for p in some], "before": pa.array([p["before"] for p in some], pa.int64()), "data": [data[p["first"] : p["last"] + length] for p in some]}
+                    {"piece": [p["digest"] for p in some], "once": [p["once"] for p in some], "before": pa.array([p["before"] for p in some], pa.int64()), "data": [data[p["first"] : p["last"] + length] for p in some]}
                 )
 
-    pieces = docs.join(by_text, "row_key").select("text", "places").mapInArrow(cut, "piece string, before long, data binary")
+    pieces = docs.join(by_text, "row_key").select("text", "places").mapInArrow(cut, "piece string, once boolean, before long, data binary")
     partly = stored(_repeated_in_pieces(stored(pieces, "pieces"), length, together), "repeated-in-pieces")
     whole = found.join(kinds.where("times > 1").select("anchor", "digest"), ["anchor", "digest"], "left_semi").select("row_key", "first", "last")
-    runs = found.join(partly, found["digest"] == partly["piece"])
+    # Stretches seen several times are removed whole, so runs within them add nothing.
+    runs = places.where("once").select("row_key", "digest", "at.first").join(partly, F.col("digest") == F.col("piece"))
     return whole.union(runs.select("row_key", (F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last")))
 
 
