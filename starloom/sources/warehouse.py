@@ -47,13 +47,16 @@ class Warehouse:
     JDBC URL and ``options`` carries driver and credentials; writes run with
     transactions off (``isolationLevel=NONE``), as a bulk warehouse sink does.
     ``schemas`` optionally gives the known layout of Parquet tables, which are
-    then opened without reading file footers.
+    then opened without reading file footers. Database tables with more than
+    ``rows_per_read`` rows are read by several tasks, each a range of the first
+    column if that holds whole numbers, as row ids do.
     """
 
     location: str
     kind: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
     schemas: dict[str, T.StructType] = field(default_factory=dict)
+    rows_per_read: int = 1_000_000
 
     def table_path(self, table: str) -> str:
         return f"{self.location.rstrip('/')}/{table}"
@@ -61,14 +64,17 @@ class Warehouse:
     # -- reads --------------------------------------------------------------
     def read(self, spark: SparkSession, table: str) -> DataFrame | None:
         """Open ``table`` fresh, or return ``None`` when it does not exist."""
+        df = self._open(spark, table)
+        return df if df is None or self.kind == "parquet" else self._in_ranges(df, table)
+
+    def _open(self, spark: SparkSession, table: str) -> DataFrame | None:
         try:
             if self.kind == "parquet":
                 reader = spark.read
                 if table in self.schemas:
                     reader = reader.schema(self.schemas[table])
                 return reader.parquet(self.table_path(table))
-            df = (spark.read.format("jdbc").option("url", self.location)
-                  .option("dbtable", table).options(**self.options).load())
+            df = self._database_rows(spark, table)
             df.schema  # resolve now, so a missing table shows here
             return df
         except AnalysisException as exc:
@@ -80,6 +86,25 @@ class Warehouse:
                 return None
             raise
 
+    def _database_rows(self, spark: SparkSession, table: str, **ranges: str) -> DataFrame:
+        return (spark.read.format("jdbc").option("url", self.location)
+                .option("dbtable", table).options(**self.options, **ranges).load())
+
+    def _in_ranges(self, df: DataFrame, table: str) -> DataFrame:
+        """``df`` read in ranges of its first column, if the table is large enough and that column allows it."""
+        first = df.schema[0]
+        if "partitionColumn" in self.options or not isinstance(first.dataType, (T.IntegerType, T.LongType)):
+            return df
+        spark = df.sparkSession
+        name = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.location).quoteIdentifier(first.name)
+        # The database finds the bounds; one row comes back.
+        bounds = f"(select min({name}) as low_id, max({name}) as high_id, count(*) as n_rows from {table}) bounds"
+        low, high, rows = self._database_rows(spark, bounds).first()
+        if rows <= self.rows_per_read or low is None or low == high:
+            return df
+        ranges = {"lowerBound": str(low), "upperBound": str(high + 1), "numPartitions": str(-(-rows // self.rows_per_read))}
+        return self._database_rows(spark, table, partitionColumn=first.name, **ranges)
+
     def _is_missing(self, exc: Exception) -> bool:
         condition = getattr(exc, "getCondition", lambda: None)()
         if condition == "PATH_NOT_FOUND":
@@ -88,7 +113,7 @@ class Warehouse:
         return self.kind != "parquet" and any(t in text for t in _MISSING_TABLE_TEXT)
 
     def exists(self, spark: SparkSession, table: str) -> bool:
-        return self.read(spark, table) is not None
+        return self._open(spark, table) is not None
 
     # -- writes -------------------------------------------------------------
     def append(self, df: DataFrame, table: str, stored: DataFrame | None | object = ...) -> None:
@@ -99,7 +124,7 @@ class Warehouse:
         opened it (``None`` when missing) to save opening it again.
         """
         if stored is ...:
-            stored = self.read(df.sparkSession, table)
+            stored = self._open(df.sparkSession, table)
         if stored is not None:
             df = align_schema(df, stored)
         self._save(df, table, "append")

@@ -44,3 +44,17 @@ def test_whole_load_into_database_tables(spark):
     from starloom.plans.loads import WAREHOUSE_LOAD_SQL
 
     assert_same_rows(jobs.warehouse_in_database(spark, data_dir("sf0.001")), "sf0.001", WAREHOUSE_LOAD_SQL)
+
+
+def test_large_database_table_is_read_in_ranges(spark):
+    url = f"jdbc:derby:memory:starloom_test_{uuid.uuid4().hex[:8]};create=true"
+    rows = [(i if i % 10 else None, f"name {i}") for i in range(1, 101)]
+    db = Warehouse(url, kind="jdbc", rows_per_read=30)
+    db.append(spark.createDataFrame(rows, "row_id long, name string"), "numbered")
+    read = db.read(spark, "numbered")
+    assert read.rdd.getNumPartitions() == 4
+    assert sorted(map(tuple, read.collect()), key=str) == sorted(rows, key=str)
+    few = Warehouse(url, kind="jdbc").read(spark, "numbered")
+    assert few.rdd.getNumPartitions() == 1 and few.count() == 100
+    db.append(spark.createDataFrame([], "row_id long, name string"), "no_rows")
+    assert db.read(spark, "no_rows").count() == 0
