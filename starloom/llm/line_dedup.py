@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.llm.bitmaps import perhaps_among
 from starloom.llm.corpus import stored, table, text_or_empty
-from starloom.llm.similar import candidate_pairs, components, jaccard, verified
+from starloom.llm.similar import components, jaccard, verified
 
 LEAST_SIMILARITY = 0.8
 #: Characters of a shingle; one starts at every character.
@@ -24,6 +25,10 @@ SHINGLE_CHARS = 5
 #: of all hashes (multiples of the golden ratio, which spread evenly).
 BANDS, BAND_HASHES = 12, 4
 MARKS = [(n * 0x9E3779B1) % 2**32 - 2**31 for n in range(1, BANDS + 1)]
+#: Lines with more shingles than this count as equally long until they are compared in full.
+MOST_SHINGLES = 2**15 - 1
+#: Lines of a bucket that are compared in one go.
+ROWS_TOGETHER = 4096
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -52,16 +57,39 @@ def shingle_hashes(line: Column) -> Column:
     return _with(F.encode(line, "UTF-16BE"), hashes)
 
 
-def bucket_keys(ordered: Column, with_marks: Column) -> Column:
-    """One key for each band from a line's distinct hashes in order, alone and together with the marks."""
+def _signed(docs: DataFrame) -> DataFrame:
+    """One row per line (item, traits, band_0, ...) with the buckets that it is in.
 
-    def key(mark: Column, place: Column) -> Column:
-        smaller = F.array_position(with_marks, mark).cast("int") - 1 - place
-        start = smaller % F.size(ordered)
-        after = F.slice(ordered, start + 1, F.lit(BAND_HASHES))
-        return F.xxhash64(place, after, F.slice(ordered, F.lit(1), F.least(F.lit(BAND_HASHES) - F.size(after), start)))
-
-    return F.transform(F.array(*map(F.lit, sorted(MARKS))), key)
+    ``traits`` are 64 bits that tell most unlike lines of a bucket apart: the number of
+    shingles, and four bits of the hash that follows each mark.
+    """
+    hashed = _lines(docs).select("item", F.sort_array(F.array_distinct(shingle_hashes(F.col("line")))).alias("ordered"))
+    with_marks = F.sort_array(F.concat("ordered", F.array(*map(F.lit, MARKS))))
+    circle = F.concat("ordered", F.slice("ordered", 1, BAND_HASHES))
+    marked = hashed.select("item", F.size("ordered").alias("size"), circle.alias("circle"), with_marks.alias("with_marks"))
+    # Each in a column of its own: Spark compiles these, but not what stands in a loop over the marks.
+    places = [(F.array_position("with_marks", F.lit(mark)).cast("int") - n).alias(f"place_{n}") for n, mark in enumerate(sorted(MARKS))]
+    placed = marked.select("item", "size", "circle", *places)
+    traits = F.shiftleft(F.least("size", F.lit(MOST_SHINGLES)).cast("long"), 4 * BANDS)
+    for n in range(BANDS):
+        bits = F.get("circle", F.col(f"place_{n}") - 1).bitwiseAND(F.lit(15)).cast("long")
+        traits = traits.bitwiseOR(F.shiftleft(bits, 4 * n))
+    keys = [F.xxhash64(F.lit(n), F.slice("circle", F.col(f"place_{n}"), F.lit(BAND_HASHES))).alias(f"band_{n}") for n in range(BANDS)]
+    return placed.select("item", traits.alias("traits"), *keys)
+
+
+def _perhaps_alike(a: Column, b: Column, least: float) -> Column:
+    """Whether the traits of two lines of one bucket allow a similarity of ``least``.
+
+    Sizes decide exactly. Of the hashes after the marks, a third must agree; of lines
+    with a similarity of 0.8, one pair in some thousands has fewer.
+    """
+    sizes = [F.shiftrightunsigned(traits, 4 * BANDS) for traits in (a, b)]
+    differ = a.bitwiseXOR(b)
+    for step in (1, 2):  # the lowest of four bits says whether any of them differs
+        differ = differ.bitwiseOR(F.shiftrightunsigned(differ, step))
+    apart = F.bit_count(differ.bitwiseAND(F.lit(sum(1 << 4 * n for n in range(BANDS)))))
+    return (F.least(*sizes) >= least * F.greatest(*sizes)) & (apart <= BANDS - BANDS // 3)
 
 
 def _line_similarity(a: Column, b: Column) -> Column:
@@ -70,21 +98,57 @@ def _line_similarity(a: Column, b: Column) -> Column:
     return _with(sets, lambda both: jaccard(both["a"], both["b"]))
 
 
-def line_groups(docs: DataFrame, least: float = LEAST_SIMILARITY) -> tuple[DataFrame, DataFrame]:
-    """Distinct lines (item, copies) and the groups (item, component) of near duplicates among them."""
-    bands = [f"band_{i}" for i in range(BANDS)]
-    hashed = _lines(docs).select("item", F.sort_array(F.array_distinct(shingle_hashes(F.col("line")))).alias("ordered"))
-    marked = hashed.withColumn("with_marks", F.sort_array(F.concat("ordered", F.array(*map(F.lit, MARKS)))))
-    keyed = marked.select("item", bucket_keys(F.col("ordered"), F.col("with_marks")).alias("keys"))
-    signed = keyed.select("item", *(F.get("keys", F.lit(i)).alias(b) for i, b in enumerate(bands)))
-    # Copies of a line combine in the task that reads them; their bands are the same.
-    distinct = stored(signed.groupBy("item").agg(F.count(F.lit(1)).alias("copies"), *(F.max(b).alias(b) for b in bands)), "lines")
-    pairs = candidate_pairs(distinct.select("item", F.array(*bands).alias("keys")))
+def _wanted(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The lines of ``docs`` that may be among the stored ``items``; most others never leave their task."""
+    return perhaps_among(_lines(docs), F.col("item"), items, F.col("item"))
+
+
+def _links(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) of lines whose whole shingle sets have a similarity of ``least``, as a stored table."""
+    pairs = stored(pairs.distinct(), "line-pairs")
     needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct(), "needed-lines")
-    texts = _lines(docs).select("item", "line").join(needed, "item", "left_semi").groupBy("item").agg(F.first("line").alias("line"))
+    texts = _wanted(docs, needed).select("item", "line").join(needed, "item", "left_semi").groupBy("item").agg(F.first("line").alias("line"))
     # Lines take a fraction of their shingles' room, so these are made anew for each pair.
     sets = stored(texts.select("item", F.col("line").alias("elements")), "line-texts")
-    return distinct.select("item", "copies"), components(verified(pairs, sets, least, alike=_line_similarity))
+    return stored(verified(pairs, sets, least, alike=_line_similarity), "line-links")
+
+
+def _pairs_across_groups(members: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of ``members`` (key, item, traits) that share a bucket and may be similar, but are in different groups.
+
+    A bucket with members of several groups is cut into parts, and each pair of parts
+    is one key of the join, so a large bucket is work for many tasks.
+    """
+    placed = members.join(groups, "item", "left").select("key", "item", "traits", F.coalesce("component", "item").alias("group"))
+    mixed = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    parts = F.ceil(F.col("n") / ROWS_TOGETHER).cast("int")
+    dealt = placed.join(mixed.select("key", parts.alias("parts")), "key").withColumn("part", F.pmod(F.xxhash64("item"), "parts").cast("int"))
+    dealt = stored(dealt, "mixed-buckets")
+    one = dealt.select("key", F.col("part").alias("p"), F.explode(F.sequence("part", F.col("parts") - 1)).alias("q"), *(F.col(c).alias(f"{c}_a") for c in ("item", "traits", "group")))
+    other = dealt.select("key", F.explode(F.sequence(F.lit(0), "part")).alias("p"), F.col("part").alias("q"), *(F.col(c).alias(f"{c}_b") for c in ("item", "traits", "group")))
+    same = [one[name] == other[name] for name in ("key", "p", "q")]
+    once = (one["p"] < one["q"]) | (F.col("item_a") < F.col("item_b"))
+    met = one.join(other, [*same, F.col("group_a") != F.col("group_b"), once, _perhaps_alike(F.col("traits_a"), F.col("traits_b"), least)])
+    return met.select(F.greatest("item_a", "item_b").alias("a"), F.least("item_a", "item_b").alias("b"))
+
+
+def line_groups(docs: DataFrame, least: float = LEAST_SIMILARITY) -> tuple[DataFrame, DataFrame]:
+    """Distinct lines (item, copies) and the groups (item, component) of near duplicates among them.
+
+    All members of a bucket are compared with its first, which unites most groups. Those
+    that are in different groups after that are compared with one another.
+    """
+    bands = [f"band_{n}" for n in range(BANDS)]
+    # Copies of a line combine in the task that reads them; their traits and bands are the same.
+    distinct = stored(_signed(docs).groupBy("item").agg(F.count(F.lit(1)).alias("copies"), *(F.max(c).alias(c) for c in ("traits", *bands))), "lines")
+    bucket = Window.partitionBy("key").orderBy("item")
+    placed = distinct.select("item", "traits", F.explode(F.array(*bands)).alias("key"))
+    firsts = [F.first(c).over(bucket).alias(f"first_{c}") for c in ("item", "traits")]
+    members = stored(placed.select("key", "item", "traits", *firsts).where("item > first_item"), "bucket-members")
+    near_first = members.where(_perhaps_alike(F.col("traits"), F.col("first_traits"), least))
+    links = _links(near_first.select(F.col("item").alias("a"), F.col("first_item").alias("b")), docs, least)
+    across = _pairs_across_groups(members, stored(components(links), "first-groups"), least)
+    return distinct.select("item", "copies"), components(links.union(_links(across, docs, least)))
 
 
 def repeated_lines(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
@@ -96,7 +160,8 @@ def repeated_lines(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFram
     """
     lines, groups = line_groups(docs, least)
     affected = lines.join(groups, "item", "left").where("copies > 1 or component is not null").select("item", F.coalesce("component", "item").alias("group"))
-    occurrences = stored(_lines(docs).select("item", "doc_id", "text_key", "place").join(stored(affected, "affected-lines"), "item").drop("item"), "line-places")
+    affected = stored(affected, "affected-lines")
+    occurrences = stored(_wanted(docs, affected).select("item", "doc_id", "text_key", "place").join(affected, "item").drop("item"), "line-places")
     where = F.struct("doc_id", "text_key", "place")
     firsts = stored(occurrences.groupBy("group").agg(F.min(where).alias("first")), "first-lines")
     removed = occurrences.join(firsts, "group").where(where != F.col("first"))

@@ -93,6 +93,23 @@ def test_lines_equal_all_pairs_comparison(spark):
     assert got == {i for i, g in enumerate(groups) if groups.index(g) != i}
 
 
+def test_lines_of_one_template(spark, monkeypatch):
+    """400 lines, each similar to one partner and less than 0.8 to all others; made up for the test."""
+    monkeypatch.setattr(line_dedup, "ROWS_TOGETHER", 50)  # so that large buckets are cut into parts
+    base, lines = prose(3, 60).split(), []
+    for pair in range(200):
+        own = [f"p{pair}x{i}" if i % 7 == 3 else word for i, word in enumerate(base)]
+        lines += [" ".join(own), " ".join("other" if i in (12, 30, 47) else word for i, word in enumerate(own))]
+    removed = {r.doc_id for r in line_dedup.repeated_lines(spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")).collect()}
+    assert all(i % 2 for i in removed)
+    assert len(removed) >= 196
+
+
+def test_no_lines(spark, odd_docs):
+    assert line_dedup.without_repeated_lines(odd_docs.where("false")).collect() == []
+    assert line_dedup.repeated_lines(odd_docs.where("text is null or trim(text) = ''")).collect() == []
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
