@@ -81,15 +81,15 @@ def _signed(docs: DataFrame) -> DataFrame:
 def _perhaps_alike(a: Column, b: Column, least: float) -> Column:
     """Whether the traits of two lines of one bucket allow a similarity of ``least``.
 
-    Sizes decide exactly. Of the hashes after the marks, a third must agree; of lines
-    with a similarity of 0.8, one pair in some thousands has fewer.
+    Sizes decide exactly. Of the hashes after the marks, half must agree; of lines with
+    a similarity of 0.8, about one pair in 500 has fewer.
     """
     sizes = [F.shiftrightunsigned(traits, 4 * BANDS) for traits in (a, b)]
     differ = a.bitwiseXOR(b)
     for step in (1, 2):  # the lowest of four bits says whether any of them differs
         differ = differ.bitwiseOR(F.shiftrightunsigned(differ, step))
     apart = F.bit_count(differ.bitwiseAND(F.lit(sum(1 << 4 * n for n in range(BANDS)))))
-    return (F.least(*sizes) >= least * F.greatest(*sizes)) & (apart <= BANDS - BANDS // 3)
+    return (F.least(*sizes) >= least * F.greatest(*sizes)) & (apart <= BANDS // 2)
 
 
 def _line_similarity(a: Column, b: Column) -> Column:

@@ -98,11 +98,13 @@ def test_lines_of_one_template(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "ROWS_TOGETHER", 50)  # so that large buckets are cut into parts
     base, lines = prose(3, 60).split(), []
     for pair in range(200):
-        own = [f"p{pair}x{i}" if i % 7 == 3 else word for i, word in enumerate(base)]
+        letters = random.Random(pair)
+        own = ["".join(letters.choices("abcdefghij", k=6)) if i % 7 == 3 else word for i, word in enumerate(base)]
         lines += [" ".join(own), " ".join("other" if i in (12, 30, 47) else word for i, word in enumerate(own))]
+    groups = linked([{line[i : i + 5] for i in range(len(line) - 4)} for line in lines])
+    assert all(groups[i] == groups[i - i % 2] for i in range(400)) and len(set(groups)) == 200
     removed = {r.doc_id for r in line_dedup.repeated_lines(spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")).collect()}
-    assert all(i % 2 for i in removed)
-    assert len(removed) >= 196
+    assert removed <= {*range(1, 400, 2)} and len(removed) >= 196
 
 
 def test_no_lines(spark, odd_docs):
