@@ -1,10 +1,6 @@
-"""From buckets of alike items to groups of near duplicates.
+"""From likely pairs to groups of near duplicates.
 
-Items that share a bucket stand in two orders: a random one of each bucket, and one
-by the other buckets that they are in, where those that share most stand together.
-Every item is compared with the first of the bucket and with its neighbours in both:
-small buckets are compared in full, and a bucket full of near copies costs a few
-comparisons an item. Links become groups by distributed union-find.
+Pairs are confirmed by their whole sets, and links become groups by distributed union-find.
 """
 
 from __future__ import annotations
@@ -16,9 +12,6 @@ from pyspark.sql import functions as F
 
 from starloom.llm.corpus import stored
 
-#: Items before and after it in a bucket that an item is compared with.
-NEIGHBOURS = 3
-
 
 def jaccard(a: Column, b: Column) -> Column:
     """Shared elements of two arrays without repeats over all their elements."""
@@ -52,26 +45,6 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("item"), F.col("b").alias("component")).union(roots)
 
 
-def candidate_pairs(items: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) to compare from distinct items (item, keys), as a stored table.
-
-    ``keys`` names an item's buckets, one for each band. Buckets of up to
-    ``NEIGHBOURS`` + 2 items give all their pairs. In larger ones an item meets the
-    first and its ``NEIGHBOURS`` nearest on each side, in a random order and in one by
-    16 bits of each of the four bands that follow. A group falls apart only where
-    none of these many meetings is a link.
-    """
-    placed = items.select("item", "keys", F.posexplode("keys").alias("band", "key"))
-    following = [F.get("keys", (F.col("band") + n) % F.size("keys")).bitwiseAND(F.lit(0xFFFF)) for n in range(1, 5)]
-    near = sum((F.shiftleft(bits, 16 * n) for n, bits in enumerate(reversed(following))), F.lit(0).cast("long"))
-    buckets = placed.select("key", "item", near.alias("near"))
-    random, alike = (Window.partitionBy("key").orderBy(by, "item") for by in (F.xxhash64("key", "item"), F.col("near")))
-    partners = [F.first("item").over(random), *(F.lag("item", n).over(order) for order in (random, alike) for n in range(1, NEIGHBOURS + 1))]
-    met = buckets.select("item", F.array_distinct(F.array(*partners)).alias("partners"))
-    pairs = met.select("item", F.explode("partners").alias("other")).where("other <> item")
-    return stored(pairs.select(F.greatest("item", "other").alias("a"), F.least("item", "other").alias("b")).distinct(), "pairs")
-
-
 def verified(pairs: DataFrame, sets: DataFrame, least: float, alike: Callable[[Column, Column], Column] = jaccard) -> DataFrame:
     """Pairs (a, b) whose sets (item, elements) have a similarity of at least ``least``."""
     left = sets.select(F.col("item").alias("a"), F.col("elements").alias("of_a"))
