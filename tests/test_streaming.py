@@ -25,6 +25,19 @@ def split_copy(spark, dataset: str, name: str, parts: int) -> SourceCatalog:
     return SourceCatalog(root, suffix="")
 
 
+def in_folders(spark, dataset: str, names: list[str]) -> str:
+    """A source folder in which each of the collections is a folder of three files, named like a single file."""
+    root = tempfile.mkdtemp(prefix="starloom-stream-folders-")
+    for name in names:
+        SourceCatalog(data_dir(dataset)).read(spark, name).repartition(3).write.parquet(os.path.join(root, f"{name}.parquet"))
+    return root
+
+
+def test_member_stream_reads_a_collection_in_a_folder(spark):
+    df = streaming.status_member_stream(spark, in_folders(spark, "odd", ["service_orders"]))
+    assert_same_rows(df.select("status"), "odd", "SELECT DISTINCT status FROM service_orders")
+
+
 def test_lab_test_fact_stream_matches_batch(spark):
     df = streaming.lab_test_fact_stream(spark, data_dir("odd"))
     spec = hospital.LAB_TEST
