@@ -38,6 +38,11 @@ def test_member_stream_reads_a_collection_in_a_folder(spark):
     assert_same_rows(df.select("status"), "odd", "SELECT DISTINCT status FROM service_orders")
 
 
+def test_dedup_stream_reads_a_collection_in_a_folder(spark):
+    df = streaming.invoice_line_dedup_stream(spark, in_folders(spark, "odd", ["invoice_lines"]))
+    assert_same_rows(df, "odd", "SELECT DISTINCT * FROM invoice_lines")
+
+
 def test_lab_test_fact_stream_matches_batch(spark):
     df = streaming.lab_test_fact_stream(spark, data_dir("odd"))
     spec = hospital.LAB_TEST
