@@ -43,6 +43,12 @@ def test_dedup_stream_reads_a_collection_in_a_folder(spark):
     assert_same_rows(df, "odd", "SELECT DISTINCT * FROM invoice_lines")
 
 
+def test_fact_stream_reads_a_collection_in_a_folder(spark):
+    names = ["lab_tests", *{hospital.DIMENSIONS[c.dimension].source for c in hospital.LAB_TEST.lookups}]
+    df = streaming.lab_test_fact_stream(spark, in_folders(spark, "odd", names))
+    assert_same_rows(df, "odd", ref.LAB_TEST_FACT_ROWS_SQL, [c.name for c in hospital.LAB_TEST.columns])
+
+
 def test_lab_test_fact_stream_matches_batch(spark):
     df = streaming.lab_test_fact_stream(spark, data_dir("odd"))
     spec = hospital.LAB_TEST
