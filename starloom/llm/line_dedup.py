@@ -9,13 +9,15 @@ one line of each group stays where it first occurs.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.bitmaps import perhaps_among
 from starloom.llm.corpus import stored, table, text_or_empty
-from starloom.llm.similar import components, jaccard, verified
+from starloom.llm.similar import components, jaccard
 
 LEAST_SIMILARITY = 0.8
 #: Characters of a shingle; one starts at every character.
@@ -27,6 +29,8 @@ BANDS, BAND_HASHES = 12, 4
 MARKS = [(n * 0x9E3779B1) % 2**32 - 2**31 for n in range(1, BANDS + 1)]
 #: Lines with more shingles than this count as equally long until they are compared in full.
 MOST_SHINGLES = 2**15 - 1
+#: 64-bit words of a line's sketch. Up to some 4,000 shingles it tells most unlike lines apart.
+SKETCH_WORDS = 16
 #: Lines of a bucket that are compared in one go.
 ROWS_TOGETHER = 4096
 
@@ -92,51 +96,88 @@ def _perhaps_alike(a: Column, b: Column, least: float) -> Column:
     return (F.least(*sizes) >= least * F.greatest(*sizes)) & (apart <= BANDS // 2)
 
 
-def _line_similarity(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two lines' shingles."""
-    sets = F.struct(*(F.array_distinct(shingle_hashes(line)).alias(name) for name, line in (("a", a), ("b", b))))
-    return _with(sets, lambda both: jaccard(both["a"], both["b"]))
-
-
 def _wanted(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The lines of ``docs`` that may be among the stored ``items``; most others never leave their task."""
     return perhaps_among(_lines(docs), F.col("item"), items, F.col("item"))
 
 
-def _links(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) of lines whose whole shingle sets have a similarity of ``least``, as a stored table."""
-    pairs = stored(pairs.distinct(), "line-pairs")
-    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct(), "needed-lines")
-    texts = _wanted(docs, needed).select("item", "line").join(needed, "item", "left_semi").groupBy("item").agg(F.first("line").alias("line"))
+def _texts(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The stored lines (item, line) of the stored ``items``, each once."""
+    texts = _wanted(docs, items).select("item", "line").join(items, "item", "left_semi").groupBy("item").agg(F.first("line").alias("line"))
+    return stored(texts, "line-texts")
+
+
+def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) of lines whose whole shingle sets have a similarity of ``least``."""
     # Lines take a fraction of their shingles' room, so these are made anew for each pair.
-    sets = stored(texts.select("item", F.col("line").alias("elements")), "line-texts")
-    return stored(verified(pairs, sets, least, alike=_line_similarity), "line-links")
+    left, right = (texts.select(F.col("item").alias(name), F.col("line").alias(f"line_{name}")) for name in ("a", "b"))
+    sets = [F.array_distinct(shingle_hashes(F.col(f"line_{name}"))) for name in ("a", "b")]
+    # Stored before the filter: Spark would compute the sets several times in a filter, but once in a column.
+    compared = stored(pairs.join(left, "a").join(right, "b").select("a", "b", jaccard(*sets).alias("similarity")), "line-similarities")
+    return compared.where(F.col("similarity") >= least).select("a", "b")
+
+
+def _sketches(texts: DataFrame) -> DataFrame:
+    """One row (item, shingles, sketch_0, ...) per line: how many shingles it has, and a bit for each place that an odd number of them falls on.
+
+    Two lines' sketches differ in at most as many bits as their sets in shingles.
+    """
+    shingles = texts.select("item", F.explode(F.array_distinct(shingle_hashes(F.col("line")))).alias("hash"))
+    word = F.shiftright("hash", 6).bitwiseAND(F.lit(SKETCH_WORDS - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("hash").bitwiseAND(F.lit(63)))
+    placed = shingles.select("item", word.alias("word"), bit.alias("bit"))
+    words = [F.bit_xor(F.when(F.col("word") == n, F.col("bit")).otherwise(F.lit(0).cast("long"))).alias(f"sketch_{n}") for n in range(SKETCH_WORDS)]
+    return placed.groupBy("item").agg(F.count(F.lit(1)).alias("shingles"), *words)
+
 
+def _sketches_allow(least: float) -> Column:
+    """Whether the sketches of two lines (columns ending in _a and _b) allow a similarity of ``least``; never false if they have it."""
+    apart = reduce(add, (F.bit_count(F.col(f"sketch_{n}_a").bitwiseXOR(F.col(f"sketch_{n}_b"))) for n in range(SKETCH_WORDS)))
+    # A tiny slack, since both sides are rounded.
+    return apart * (1 + least) <= (1 - least) * (F.col("shingles_a") + F.col("shingles_b")) + 1e-6
 
-def _pairs_across_groups(members: DataFrame, groups: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of ``members`` (key, item, traits) that share a bucket and may be similar, but are in different groups.
 
-    A bucket with members of several groups is cut into parts, and each pair of parts
-    is one key of the join, so a large bucket is work for many tasks.
+def _mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``members`` (key, item, traits) of buckets that hold several groups, with their group and part.
+
+    A large bucket is cut into parts, and each pair of parts is one key of a join, so it
+    is work for many tasks.
     """
     placed = members.join(groups, "item", "left").select("key", "item", "traits", F.coalesce("component", "item").alias("group"))
     mixed = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     parts = F.ceil(F.col("n") / ROWS_TOGETHER).cast("int")
     dealt = placed.join(mixed.select("key", parts.alias("parts")), "key").withColumn("part", F.pmod(F.xxhash64("item"), "parts").cast("int"))
-    dealt = stored(dealt, "mixed-buckets")
-    one = dealt.select("key", F.col("part").alias("p"), F.explode(F.sequence("part", F.col("parts") - 1)).alias("q"), *(F.col(c).alias(f"{c}_a") for c in ("item", "traits", "group")))
-    other = dealt.select("key", F.explode(F.sequence(F.lit(0), "part")).alias("p"), F.col("part").alias("q"), *(F.col(c).alias(f"{c}_b") for c in ("item", "traits", "group")))
+    return stored(dealt, "mixed-buckets")
+
+
+def _with_partners(dealt: DataFrame, least: float) -> DataFrame:
+    """The stored items of mixed buckets that have a partner of another group with fitting traits."""
+    asking = dealt.select("key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), *(F.col(c).alias(f"{c}_a") for c in ("item", "traits", "group")))
+    other = dealt.select("key", "part", *(F.col(c).alias(f"{c}_b") for c in ("traits", "group")))
+    fits = (F.col("group_a") != F.col("group_b")) & _perhaps_alike(F.col("traits_a"), F.col("traits_b"), least)
+    found = asking.join(other, (asking["key"] == other["key"]) & (asking["part"] == other["part"]) & fits, "left_semi")
+    return stored(found.select(F.col("item_a").alias("item")).distinct(), "needed-lines")
+
+
+def _pairs_across_groups(dealt: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of different groups that share a mixed bucket and may be similar by traits and sketches."""
+    sketched = stored(dealt.join(sketches, "item"), "sketched-buckets")
+    told = [c for c in sketched.columns if c not in ("key", "part", "parts")]
+    one = sketched.select("key", F.col("part").alias("p"), F.explode(F.sequence("part", F.col("parts") - 1)).alias("q"), *(F.col(c).alias(f"{c}_a") for c in told))
+    other = sketched.select("key", F.explode(F.sequence(F.lit(0), "part")).alias("p"), F.col("part").alias("q"), *(F.col(c).alias(f"{c}_b") for c in told))
     same = [one[name] == other[name] for name in ("key", "p", "q")]
     once = (one["p"] < one["q"]) | (F.col("item_a") < F.col("item_b"))
-    met = one.join(other, [*same, F.col("group_a") != F.col("group_b"), once, _perhaps_alike(F.col("traits_a"), F.col("traits_b"), least)])
-    return met.select(F.greatest("item_a", "item_b").alias("a"), F.least("item_a", "item_b").alias("b"))
+    alike = _perhaps_alike(F.col("traits_a"), F.col("traits_b"), least) & _sketches_allow(least)
+    met = one.join(other, [*same, F.col("group_a") != F.col("group_b"), once, alike])
+    return stored(met.select(F.greatest("item_a", "item_b").alias("a"), F.least("item_a", "item_b").alias("b")).distinct(), "line-pairs")
 
 
 def line_groups(docs: DataFrame, least: float = LEAST_SIMILARITY) -> tuple[DataFrame, DataFrame]:
     """Distinct lines (item, copies) and the groups (item, component) of near duplicates among them.
 
     All members of a bucket are compared with its first, which unites most groups. Those
-    that are in different groups after that are compared with one another.
+    that are in different groups after that are compared with one another: first by traits,
+    then by sketches, which only lines with a likely partner get, and at last in full.
     """
     bands = [f"band_{n}" for n in range(BANDS)]
     # Copies of a line combine in the task that reads them; their traits and bands are the same.
@@ -146,9 +187,13 @@ def line_groups(docs: DataFrame, least: float = LEAST_SIMILARITY) -> tuple[DataF
     firsts = [F.first(c).over(bucket).alias(f"first_{c}") for c in ("item", "traits")]
     members = stored(placed.select("key", "item", "traits", *firsts).where("item > first_item"), "bucket-members")
     near_first = members.where(_perhaps_alike(F.col("traits"), F.col("first_traits"), least))
-    links = _links(near_first.select(F.col("item").alias("a"), F.col("first_item").alias("b")), docs, least)
-    across = _pairs_across_groups(members, stored(components(links), "first-groups"), least)
-    return distinct.select("item", "copies"), components(links.union(_links(across, docs, least)))
+    pairs = stored(near_first.select(F.col("item").alias("a"), F.col("first_item").alias("b")).distinct(), "line-pairs")
+    needed = stored(pairs.select("a").union(pairs.select("b")).distinct(), "needed-lines").withColumnRenamed("a", "item")
+    links = _links(pairs, _texts(docs, needed), least)
+    dealt = _mixed_buckets(members, stored(components(links), "first-groups"))
+    texts = _texts(docs, _with_partners(dealt, least))
+    across = _links(_pairs_across_groups(dealt, _sketches(texts), least), texts, least)
+    return distinct.select("item", "copies"), components(links.union(across))
 
 
 def repeated_lines(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:

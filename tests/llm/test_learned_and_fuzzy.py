@@ -107,6 +107,21 @@ def test_lines_of_one_template(spark, monkeypatch):
     assert removed <= {*range(1, 400, 2)} and len(removed) >= 196
 
 
+def test_few_unlike_lines_are_compared_in_full(spark, monkeypatch):
+    """300 lines on one template (made up for the test), unlike but for 20 pairs of partners."""
+    base, lines = prose(3, 60).split(), []
+    for i in range(280):
+        own = prose(1000 + i, 60).split()
+        lines.append(" ".join(own[at] if (at * 7 + i) % 6 == 0 else word for at, word in enumerate(base)))
+    lines += [line[:-4] + "zzzz" for line in lines[:20]]
+    compared, in_full = [], line_dedup._links
+    monkeypatch.setattr(line_dedup, "_links", lambda pairs, *rest: compared.append(pairs.distinct().count()) or in_full(pairs, *rest))
+    removed = line_dedup.repeated_lines(spark.createDataFrame([*enumerate(lines)], "doc_id long, text string"))
+    groups = linked([{line[i : i + 5] for i in range(len(line) - 4)} for line in lines])
+    assert {r.doc_id for r in removed.collect()} == {i for i, group in enumerate(groups) if group != i}
+    assert compared[1] < 300
+
+
 def test_no_lines(spark, odd_docs):
     assert line_dedup.without_repeated_lines(odd_docs.where("false")).collect() == []
     assert line_dedup.repeated_lines(odd_docs.where("text is null or trim(text) = ''")).collect() == []
