@@ -33,6 +33,10 @@ MOST_SHINGLES = 2**15 - 1
 SKETCH_WORDS = 16
 #: Lines of a bucket that are compared in one go.
 ROWS_TOGETHER = 4096
+#: Lines of a bucket, in a random order, that each is compared with before all others.
+NEIGHBOURS = 32
+#: Orders of buckets by which a pair finds the one bucket to be named in.
+ORDERS = 6
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -138,12 +142,12 @@ def _sketches_allow(least: float) -> Column:
 
 
 def _mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ``members`` (key, item, traits) of buckets that hold several groups, with their group and part.
+    """The ``members`` (key, item, ...) of buckets that hold several groups, with their group and part.
 
     A large bucket is cut into parts, and each pair of parts is one key of a join, so it
     is work for many tasks.
     """
-    placed = members.join(groups, "item", "left").select("key", "item", "traits", F.coalesce("component", "item").alias("group"))
+    placed = members.join(groups, "item", "left").withColumn("group", F.coalesce("component", "item")).drop("component")
     mixed = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     parts = F.ceil(F.col("n") / ROWS_TOGETHER).cast("int")
     dealt = placed.join(mixed.select("key", parts.alias("parts")), "key").withColumn("part", F.pmod(F.xxhash64("item"), "parts").cast("int"))
@@ -159,17 +163,49 @@ def _with_partners(dealt: DataFrame, least: float) -> DataFrame:
     return stored(found.select(F.col("item_a").alias("item")).distinct(), "needed-lines")
 
 
-def _pairs_across_groups(dealt: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of different groups that share a mixed bucket and may be similar by traits and sketches."""
-    sketched = stored(dealt.join(sketches, "item"), "sketched-buckets")
+def _may_be_similar(least: float) -> Column:
+    """Whether two lines (columns ending in _a and _b) are in different groups and may be similar by traits and sketches."""
+    return (F.col("group_a") != F.col("group_b")) & _perhaps_alike(F.col("traits_a"), F.col("traits_b"), least) & _sketches_allow(least)
+
+
+def _named(pairs: DataFrame) -> DataFrame:
+    """The distinct pairs (a, b) of ``item_a`` and ``item_b``, stored."""
+    return stored(pairs.select(F.greatest("item_a", "item_b").alias("a"), F.least("item_a", "item_b").alias("b")).distinct(), "line-pairs")
+
+
+def _pairs_of_neighbours(sketched: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of different groups that may be similar, of each line and the next few of its bucket in a random order."""
     told = [c for c in sketched.columns if c not in ("key", "part", "parts")]
-    one = sketched.select("key", F.col("part").alias("p"), F.explode(F.sequence("part", F.col("parts") - 1)).alias("q"), *(F.col(c).alias(f"{c}_a") for c in told))
-    other = sketched.select("key", F.explode(F.sequence(F.lit(0), "part")).alias("p"), F.col("part").alias("q"), *(F.col(c).alias(f"{c}_b") for c in told))
+    following = Window.partitionBy("key", "part").orderBy(F.xxhash64("item"), "item").rowsBetween(1, NEIGHBOURS)
+    met = sketched.select(*(F.col(c).alias(f"{c}_a") for c in told), F.collect_list(F.struct(*told)).over(following).alias("others"))
+    pairs = met.withColumn("other", F.explode("others")).select(*(f"{c}_a" for c in told), *(F.col("other")[c].alias(f"{c}_b") for c in told))
+    return _named(pairs.where(_may_be_similar(least)))
+
+
+def _named_here() -> Column:
+    """Whether a pair (columns ending in _a and _b) is to be named in this bucket.
+
+    ``low_0``, ... are the smallest hashes of a line's buckets in several orders, and
+    ``here_0``, ... those of this bucket. A pair is named in the first one that is the
+    smallest for both; if there is none, in every bucket that it shares.
+    """
+    named = F.lit(True)
+    for n in reversed(range(ORDERS)):
+        named = F.when(F.col(f"low_{n}_a") == F.col(f"low_{n}_b"), F.col(f"low_{n}_a") == F.col(f"here_{n}_a")).otherwise(named)
+    return named
+
+
+def _pairs_across_groups(sketched: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) of different groups that share a mixed bucket and may be similar by traits and sketches."""
+    here = [F.xxhash64("key", F.lit(n)).alias(f"here_{n}") for n in range(ORDERS)]
+    lows = sketched.select("item", *here).groupBy("item").agg(*(F.min(f"here_{n}").alias(f"low_{n}") for n in range(ORDERS)))
+    ordered = sketched.join(lows, "item")
+    told = [c for c in ordered.columns if c not in ("key", "part", "parts")]
+    one = ordered.select("key", F.col("part").alias("p"), F.explode(F.sequence("part", F.col("parts") - 1)).alias("q"), *(c.alias(f"here_{n}_a") for n, c in enumerate(here)), *(F.col(c).alias(f"{c}_a") for c in told))
+    other = ordered.select("key", F.explode(F.sequence(F.lit(0), "part")).alias("p"), F.col("part").alias("q"), *(F.col(c).alias(f"{c}_b") for c in told))
     same = [one[name] == other[name] for name in ("key", "p", "q")]
     once = (one["p"] < one["q"]) | (F.col("item_a") < F.col("item_b"))
-    alike = _perhaps_alike(F.col("traits_a"), F.col("traits_b"), least) & _sketches_allow(least)
-    met = one.join(other, [*same, F.col("group_a") != F.col("group_b"), once, alike])
-    return stored(met.select(F.greatest("item_a", "item_b").alias("a"), F.least("item_a", "item_b").alias("b")).distinct(), "line-pairs")
+    return _named(one.join(other, [*same, once, _may_be_similar(least), _named_here()]))
 
 
 def line_groups(docs: DataFrame, least: float = LEAST_SIMILARITY) -> tuple[DataFrame, DataFrame]:
@@ -178,6 +214,8 @@ def line_groups(docs: DataFrame, least: float = LEAST_SIMILARITY) -> tuple[DataF
     All members of a bucket are compared with its first, which unites most groups. Those
     that are in different groups after that are compared with one another: first by traits,
     then by sketches, which only lines with a likely partner get, and at last in full.
+    A few neighbours come before all others. They unite most of what is left of a large
+    group, whose pairs would grow with the square of its size.
     """
     bands = [f"band_{n}" for n in range(BANDS)]
     # Copies of a line combine in the task that reads them; their traits and bands are the same.
@@ -192,7 +230,10 @@ def line_groups(docs: DataFrame, least: float = LEAST_SIMILARITY) -> tuple[DataF
     links = _links(pairs, _texts(docs, needed), least)
     dealt = _mixed_buckets(members, stored(components(links), "first-groups"))
     texts = _texts(docs, _with_partners(dealt, least))
-    across = _links(_pairs_across_groups(dealt, _sketches(texts), least), texts, least)
+    sketched = stored(dealt.join(_sketches(texts), "item"), "sketched-buckets")
+    links = links.union(_links(_pairs_of_neighbours(sketched, least), texts, least))
+    still_mixed = _mixed_buckets(sketched.drop("group", "parts", "part"), stored(components(links), "second-groups"))
+    across = _links(_pairs_across_groups(still_mixed, least), texts, least)
     return distinct.select("item", "copies"), components(links.union(across))
 
 

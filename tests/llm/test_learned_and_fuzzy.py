@@ -119,7 +119,22 @@ def test_few_unlike_lines_are_compared_in_full(spark, monkeypatch):
     removed = line_dedup.repeated_lines(spark.createDataFrame([*enumerate(lines)], "doc_id long, text string"))
     groups = linked([{line[i : i + 5] for i in range(len(line) - 4)} for line in lines])
     assert {r.doc_id for r in removed.collect()} == {i for i, group in enumerate(groups) if group != i}
-    assert compared[1] < 300
+    assert sum(compared[1:]) < 300
+
+
+def test_few_lines_of_a_large_group_are_compared_in_full(spark, monkeypatch):
+    """600 lines with three changed words each (made up for the test), so many pairs are about as similar as it takes."""
+    base, lines = prose(3, 60).split(), []
+    for i in range(600):
+        letters = random.Random(i)
+        places = letters.sample(range(60), 3)
+        lines.append(" ".join("".join(letters.choices("abcdefghij", k=6)) if at in places else word for at, word in enumerate(base)))
+    compared, in_full = [], line_dedup._links
+    monkeypatch.setattr(line_dedup, "_links", lambda pairs, *rest: compared.append(pairs.distinct().count()) or in_full(pairs, *rest))
+    removed = line_dedup.repeated_lines(spark.createDataFrame([*enumerate(lines)], "doc_id long, text string"))
+    groups = linked([{line[i : i + 5] for i in range(len(line) - 4)} for line in lines])
+    assert {r.doc_id for r in removed.collect()} == {i for i, group in enumerate(groups) if groups.index(group) != i}
+    assert sum(compared) < 20 * len(lines) and compared[-1] < 5 * len(lines)
 
 
 def test_no_lines(spark, odd_docs):
